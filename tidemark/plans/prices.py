@@ -242,3 +242,46 @@ def append_crypto_prices(spark: SparkSession, warehouse: str) -> DataFrame:
     append_rows(rows.select("id", "symbol", "price_usd", "created_at"), path)
     append_rows(failed, table_path(warehouse, "crypto_price_rejects"))
     return rows
+
+
+def write_price_reports(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write every day's price report to ``out_root`` (one file per day); return the manifest."""
+    from .report_files import write_report_files
+    out_root = out_root or scratch_path(spark, "price-reports")
+    return write_report_files(daily_price_report(spark, root), out_root)
+
+
+def hourly_price_run(spark: SparkSession, warehouse: str, reports_root: str | None = None) -> DataFrame:
+    """The whole hourly job over every landed run in the warehouse.
+
+    Appends gold and coin prices (independently), converts each run to THB, and
+    for the days of converted runs rebuilds the daily report from the final
+    tables, writes it under ``reports_root`` (replacing that day's file) and
+    appends one outbox message per active price recipient. Failed runs are
+    quarantined. Returns one row per run: rows stored, rate, converted, reason.
+    """
+    from .report_files import write_report_files
+    responses = read_table(spark, warehouse, "api_responses")
+    gold_rows = append_gold_prices(spark, warehouse)
+    coin_rows = append_crypto_prices(spark, warehouse)
+
+    judged = conversion.with_rejection(conversion.align_runs(responses))
+    status = materialize(judged.select("run_id", "thb_rate", "reason", "gold_polled_at"))
+    gold_n = gold_rows.groupBy("run_id").agg(F.count(F.lit(1)).cast("int").alias("gold_stored"))
+    coin_n = coin_rows.groupBy("run_id").agg(F.count(F.lit(1)).cast("int").alias("coins_stored"))
+    result = (status.join(gold_n, "run_id", "left").join(coin_n, "run_id", "left")
+              .select("run_id", F.coalesce("gold_stored", F.lit(0)).alias("gold_stored"),
+                      F.coalesce("coins_stored", F.lit(0)).alias("coins_stored"), "thb_rate",
+                      F.col("reason").isNull().alias("converted"), "reason"))
+
+    days = (status.where(F.col("reason").isNull())
+            .select(F.col("gold_polled_at").cast("date").alias("day")).distinct())
+    stamped = prices.stamped_price_rows(read_table(spark, warehouse, "gold_price"),
+                                        read_table(spark, warehouse, "crypto_price"))
+    pages = reports.daily_price_report(reports.html_price_tables(stamped.join(days, "day", "left_semi")))
+    reports_root = reports_root or scratch_path(spark, "price-reports")
+    pages = materialize(pages)
+    write_report_files(pages, reports_root)
+    outbox = reports.report_outbox(pages, read_table(spark, warehouse, "recipients"))
+    append_rows(outbox, table_path(warehouse, "report_outbox"))
+    return result

@@ -46,7 +46,8 @@ def fx_rates(responses: DataFrame, currency: str = THB) -> DataFrame:
     return out.select("run_id", F.col("requested_at").alias("polled_at"), "thb_rate")
 
 
-def _member_status(x: Column) -> Column:
+def member_status(x: Column) -> Column:
+    """Status of one coin member: ok, null, missing or invalid (see ``coin_quotes``)."""
     t = value_type(x, "$.usd")
     return (F.when(~F.schema_of_variant(x).startswith("OBJECT"), F.lit("invalid"))
             .when(t.isNull(), F.lit("missing"))
@@ -68,7 +69,7 @@ def crypto_answers(responses: DataFrame, max_symbol_chars: int | None = SYMBOL_M
     v = _v()
     m = F.when(is_object(v, F.col("body")), members(v))
     out = answers(responses, "crypto", m.alias("m"))
-    status = F.transform_values("m", lambda k, x: _member_status(x))
+    status = F.transform_values("m", lambda k, x: member_status(x))
     usd = F.transform_values("m", lambda k, x: json_number(x, "$.usd"))
     dec = F.transform_values("m", lambda k, x: json_decimal(x, "$.usd", price_scale))
     parsed = F.col("m").isNotNull() & ~F.exists(F.map_values(status), lambda s: s.isin("missing", "invalid"))
@@ -99,7 +100,7 @@ def coin_quotes(responses: DataFrame, price_scale: int = 8) -> DataFrame:
     return exploded.select("run_id", "polled_at", "coin",
                            json_number(x, "$.usd").alias("usd"),
                            json_decimal(x, "$.usd", price_scale).alias("usd_dec"),
-                           _member_status(x).alias("status"))
+                           member_status(x).alias("status"))
 
 
 def crypto_asset_quotes(responses: DataFrame) -> DataFrame:
