@@ -285,3 +285,39 @@ def hourly_price_run(spark: SparkSession, warehouse: str, reports_root: str | No
     outbox = reports.report_outbox(pages, read_table(spark, warehouse, "recipients"))
     append_rows(outbox, table_path(warehouse, "report_outbox"))
     return result
+
+
+def price_table_sql(spark: SparkSession, root: str, statement: str | None = None,
+                    args: dict | list | None = None) -> DataFrame:
+    """Run a SQL statement with bound values over the pet, attendance and price tables.
+
+    Without a statement, runs the register's birth-date range query with named
+    values (2020-01-01 to 2020-12-31, bounds in either order).
+    """
+    from ..sources.sql import run_sql
+    if statement is None:
+        statement = ("SELECT * FROM pet WHERE birth_date BETWEEN :begin_date AND :end_date "
+                     "OR birth_date BETWEEN :end_date AND :begin_date")
+        args = {"begin_date": dt.date(2020, 1, 1), "end_date": dt.date(2020, 12, 31)}
+    return run_sql(spark, root, statement, args)
+
+
+def jdbc_price_tables(spark: SparkSession, root: str, url: str | None = None,
+                      query_timeout: int = 3) -> DataFrame:
+    """Append the price and attendance tables to a database and read them back in parallel.
+
+    Without ``url`` an embedded in-memory Derby database private to this process
+    is used. Returns, per table, the rows written and the rows read back.
+    """
+    import uuid
+    from ..sources.jdbc import read_jdbc, write_jdbc
+    url = url or f"jdbc:derby:memory:tidemark_{uuid.uuid4().hex[:8]};create=true"
+    counts = []
+    for name in ("gold_price", "crypto_price", "intern_attendance"):
+        df = read_table(spark, root, name)
+        write_jdbc(df, url, name.upper())
+        back = read_jdbc(spark, url, name.upper(), partition_column="id", num_partitions=4,
+                         query_timeout=query_timeout)
+        counts.append(spark.createDataFrame([(name, df.count(), back.count())],
+                                            "table_name string, rows_written long, rows_read long"))
+    return counts[0].unionByName(counts[1]).unionByName(counts[2])
