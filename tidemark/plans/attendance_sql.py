@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the attendance jobs.
+"""Equivalent SQL (DuckDB dialect) for the attendance jobs.
 
 Each constant states in plain SQL what the job of the same name returns over
 views named after the tables, with the jobs' default parameters (the month of

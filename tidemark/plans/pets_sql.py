@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the pet jobs, over views named after the tables."""
+"""Equivalent SQL (DuckDB dialect) for the pet jobs, over views named after the tables."""
 
 SCAN_PETS_SQL = "SELECT * FROM pet"
 

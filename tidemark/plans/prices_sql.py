@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the read-only price jobs.
+"""Equivalent SQL (DuckDB dialect) for the read-only price jobs.
 
 Views are named after the tables. A run's answer for an endpoint is its
 status-200 row with a body from the highest attempt, ties by smallest
