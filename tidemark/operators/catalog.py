@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from ..sources import feeds
 
 
 def catalog_sets(responses: DataFrame) -> DataFrame:
     """Distinct non-null coin ids of every parsed catalog: response_id, requested_at, coin_id."""
-    entries = feeds.coin_catalog_entries(responses)
-    return (entries.where(F.col("coin_id").isNotNull())
+    return (feeds.catalog_coin_ids(responses).where(F.col("coin_id").isNotNull())
             .select("response_id", "requested_at", "coin_id").distinct())
 
 
@@ -22,8 +22,10 @@ def catalog_coin_changes(responses: DataFrame) -> DataFrame:
     predecessor comes from a window over the small catalog list (one row per
     catalog), and the set difference is a pair of anti-joins on (catalog, coin).
     """
-    sets = catalog_sets(responses)
-    cats = (feeds.coin_catalog_entries(responses).select("response_id", "requested_at").distinct())
+    # Catalog bodies are large: parse them once and keep only (catalog, coin id).
+    coins = materialize(feeds.catalog_coin_ids(responses))
+    sets = coins.where(F.col("coin_id").isNotNull()).distinct()
+    cats = coins.select("response_id", "requested_at").distinct()
     w = Window.orderBy("requested_at", "response_id")
     pairs = cats.select("response_id", F.lag("response_id").over(w).alias("prev_id")).where(
         F.col("prev_id").isNotNull())

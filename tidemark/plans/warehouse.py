@@ -12,6 +12,9 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from ..schemas import nullable
+from ..session import materialize
+
+__all__ = ["table_exists", "create_table", "append_rows", "write_snapshot", "materialize"]
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -45,8 +48,3 @@ def write_snapshot(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute once and cut the lineage (a reliable checkpoint in the shared folder)."""
-    from ..session import checkpoint_root
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)

@@ -85,3 +85,9 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def materialize(df):
+    """Compute a DataFrame once and cut its lineage with a reliable checkpoint in the shared folder."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

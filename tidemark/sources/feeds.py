@@ -108,7 +108,8 @@ def crypto_asset_quotes(responses: DataFrame) -> DataFrame:
     return coin_quotes(responses).select("run_id", "polled_at", "coin", "usd", "status")
 
 
-def _catalogs(responses: DataFrame) -> DataFrame:
+def catalog_responses(responses: DataFrame) -> DataFrame:
+    """Distinct landed catalog responses with status 200: response_id, run_id, requested_at, body."""
     cats = responses.where((F.col("endpoint") == "catalog") & (F.col("status") == 200))
     return distinct_responses(cats).select("response_id", "run_id", "requested_at", "body")
 
@@ -117,7 +118,7 @@ def coin_catalog_entries(responses: DataFrame) -> DataFrame:
     """One row per element of every landed coin catalog (a JSON array), with its position."""
     v = _v()
     arr = F.when(is_array(v, F.col("body")), elements(v))
-    cats = _catalogs(responses).select("response_id", "run_id", "requested_at", arr.alias("arr"))
+    cats = catalog_responses(responses).select("response_id", "run_id", "requested_at", arr.alias("arr"))
     ex = cats.select("response_id", "run_id", "requested_at", F.posexplode("arr").alias("pos", "e"))
     e = F.col("e")
     return ex.select("response_id", "run_id", "requested_at", F.col("pos").cast("int").alias("pos"),
@@ -129,7 +130,7 @@ def catalog_sizes(responses: DataFrame) -> DataFrame:
     """Number of elements of every landed catalog; null when the body is not a JSON array."""
     v = _v()
     arr = F.when(is_array(v, F.col("body")), elements(v))
-    return _catalogs(responses).select("response_id", "run_id", "requested_at",
+    return catalog_responses(responses).select("response_id", "run_id", "requested_at",
                                        F.size(arr).cast("int").alias("_n"), arr.isNull().alias("_bad")) \
         .select("response_id", "run_id", "requested_at",
                 F.when(~F.col("_bad"), F.col("_n")).alias("coins"))
@@ -142,3 +143,14 @@ def quote_of_day(responses: DataFrame) -> DataFrame:
     out = answers(responses, "quote", content.alias("content"))
     return out.select("run_id", F.col("requested_at").cast("date").alias("quote_date"), "content",
                       F.concat(F.lit(QUOTE_PREFIX), F.col("content"), F.lit('"')).alias("line"))
+
+
+def catalog_coin_ids(responses: DataFrame) -> DataFrame:
+    """Per catalog that parses as a JSON array: response_id, requested_at and each element's id
+    as text (one row with a null id for an empty catalog)."""
+    v = _v()
+    arr = F.when(is_array(v, F.col("body")), elements(v))
+    cats = catalog_responses(responses).select("response_id", "requested_at", arr.alias("arr"))
+    ids = F.transform("arr", lambda e: json_text(e, "$.id"))
+    return cats.where(F.col("arr").isNotNull()).select(
+        "response_id", "requested_at", F.explode_outer(ids).alias("coin_id"))
