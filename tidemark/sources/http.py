@@ -17,6 +17,8 @@ from collections.abc import Callable
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from ..session import materialize
+
 Transport = Callable[[str, float], tuple]
 
 ATTEMPT_SCHEMA = ("request_id long, run_id long, endpoint string, url string, attempt int, "
@@ -43,6 +45,7 @@ def fetch_responses(requests: DataFrame, transport: Transport | None = None, tim
 
     An attempt fails on a transport error or a status other than 200 and is
     retried after ``retry_delay`` seconds, up to ``attempts`` attempts in all.
+    The result is checkpointed, so downstream steps never fetch twice.
     """
     send = transport or urllib_transport
 
@@ -62,5 +65,7 @@ def fetch_responses(requests: DataFrame, transport: Transport | None = None, tim
             yield pd.DataFrame(out, columns=["request_id", "run_id", "endpoint", "url", "attempt",
                                              "requested_at", "landed_at", "status", "body", "error"])
 
-    return (requests.select("request_id", "run_id", "endpoint", "url")
-            .repartition(concurrency).mapInPandas(fetch, ATTEMPT_SCHEMA))
+    fetched = (requests.select("request_id", "run_id", "endpoint", "url")
+               .repartition(concurrency).mapInPandas(fetch, ATTEMPT_SCHEMA))
+    # Land the attempts once: a later recomputation must not send the requests again.
+    return materialize(fetched)
