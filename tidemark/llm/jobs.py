@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import materialize, scratch_path
+from ..session import scratch_path
 from .packing import pack_documents
 from .substring_dedup import remove_repeated_passages
+from .store import stored
 from .token_files import read_token_files, with_token_starts, write_token_files
 
 
@@ -33,4 +34,4 @@ def token_file_round_trip(spark: SparkSession, root: str) -> DataFrame:
     path = scratch_path(spark, "token-files")
     write_token_files(read_corpus(spark, root), path)
     found = read_token_files(spark, path).select("part", "doc_id", "n_tokens", F.crc32("ids").alias("ids_crc32"))
-    return with_token_starts(materialize(found)).select("doc_id", "start", "n_tokens", "ids_crc32")
+    return with_token_starts(stored(found)).select("doc_id", "start", "n_tokens", "ids_crc32")

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import materialize
+from .store import stored
 from .words import slices, split_words, window_hash, word_sums
 
 _ROWS = 2  # independent rows of the sketch
@@ -147,11 +147,11 @@ def repeated_windows(docs: DataFrame, width: int = 50, sketch_bits: int = 27) ->
     for block, bits in merged.toLocalIterator():  # 2 ** (sketch_bits - 2) bytes whatever the input
         flat[block] = np.frombuffer(bits, np.uint8)
     shared = spark.sparkContext.broadcast(table)
-    found = materialize(texts.mapInArrow(
+    found = stored(texts.mapInArrow(
         _repeated_stretches(width, sketch_bits, shared),
         "key long, stretch long, doc_id long, start int, n int, windows array<long>"))
 
-    firsts = materialize(found.groupBy("key", "stretch").agg(F.min("doc_id").alias("first_doc")))
+    firsts = stored(found.groupBy("key", "stretch").agg(F.min("doc_id").alias("first_doc")))
     later = (found.select("key", "stretch", "doc_id", "start", "n").join(firsts, ["key", "stretch"])
              .where("doc_id > first_doc").select("doc_id", "start", "n"))
     # Stretches that share a key but differ may still share some windows.
