@@ -6,10 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
+from .decontamination import benchmark_matches
+from .host_rules import judge_documents
+from .near_duplicates import near_duplicate_groups
 from .packing import pack_documents
 from .substring_dedup import remove_repeated_passages
 from .store import stored
 from .token_files import read_token_files, with_token_starts, write_token_files
+from .url_filters import judge_urls
+
+#: Sections of the web that are always or never taken, whatever their reputation.
+URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 
 
 def read_corpus(spark: SparkSession, root: str, name: str = "documents") -> DataFrame:
@@ -35,3 +42,23 @@ def token_file_round_trip(spark: SparkSession, root: str) -> DataFrame:
     write_token_files(read_corpus(spark, root), path)
     found = read_token_files(spark, path).select("part", "doc_id", "n_tokens", F.crc32("ids").alias("ids_crc32"))
     return with_token_starts(stored(found)).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its group of near-duplicates; the smallest id of a group is kept."""
+    return near_duplicate_groups(read_corpus(spark, root))
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Allow or block every page url, by rule or by the reputation of its host."""
+    return judge_urls(read_corpus(spark, root, "pages"), URL_RULES)
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Quality figures of every document and whether it is kept."""
+    return judge_documents(read_corpus(spark, root))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that contain items of the benchmark table, with the items they contain."""
+    return benchmark_matches(read_corpus(spark, root), read_corpus(spark, root, "benchmark"))
