@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_path
 from .decontamination import benchmark_matches
+from .fitting import held_out
 from .host_rules import judge_documents
+from .language_model import score_texts
+from .line_quality import score_quality
 from .near_duplicates import near_duplicate_groups
 from .packing import pack_documents
 from .substring_dedup import remove_repeated_passages
 from .store import stored
 from .token_files import read_token_files, with_token_starts, write_token_files
+from .toxicity import score_toxicity
 from .url_filters import judge_urls
 
 #: Sections of the web that are always or never taken, whatever their reputation.
@@ -62,3 +66,22 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents that contain items of the benchmark table, with the items they contain."""
     return benchmark_matches(read_corpus(spark, root), read_corpus(spark, root, "benchmark"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Probability of good quality for every document, learned from two thirds of the labelled ones."""
+    docs, fold = read_corpus(spark, root), held_out(F.col("doc_id"), 3, 1)
+    scores = score_quality(docs, docs, read_corpus(spark, root, "labels").where(~fold))
+    return scores.select("doc_id", fold.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Probability of toxic content for every document, learned from three quarters of the labelled ones."""
+    docs, fold = read_corpus(spark, root), held_out(F.col("doc_id"), 4, 2)
+    scores = score_toxicity(docs, docs, read_corpus(spark, root, "labels").where(~fold))
+    return scores.select("doc_id", fold.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Log10-probability of every document under a language model of nine tenths of them."""
+    return score_texts(read_corpus(spark, root), held_out(F.col("doc_id"), 10, 0))

@@ -129,7 +129,7 @@ def _share(word: dict[int, float], landmark: dict[int, float]) -> float:
     return sum(w * landmark.get(c, 0) for c, w in word.items()) / sum(w * w for w in landmark.values())
 
 
-def fit_toxicity(texts: list[str], label: np.ndarray, most_landmarks: int = 48, decay: float = 1e-3) -> ToxicityModel:
+def fit_toxicity(texts: list[str], label: np.ndarray, most_landmarks: int = 48, decay: float = 1e-4) -> ToxicityModel:
     words = choose_landmarks(texts, label, most_landmarks)
     table = np.zeros((1 << 15, max(1, len(words))), np.float32)
     ends = np.cumsum([len(w) for w in words], dtype=np.int64)
@@ -153,7 +153,7 @@ def fit_toxicity(texts: list[str], label: np.ndarray, most_landmarks: int = 48,
         short = balance * sign * np.maximum(0, 1 - sign * (z @ w[:-1] + w[-1]))
         return -2 * np.append(z.T @ short, short.sum()) / len(sign) + decay * np.append(w[:-1], 0)
 
-    w = minimize(gradient, np.zeros(z.shape[1] + 1), 300)
+    w = minimize(gradient, np.zeros(z.shape[1] + 1), 600)
     model.weights = np.append(root @ w[:-1], w[-1])
     model.slope = calibrate(x @ model.weights[:-1] + model.weights[-1], label)
     return model
