@@ -25,8 +25,9 @@ from .words import mix, slices, split_words, window_hash, word_sums
 _TOKENS = 96  # minwise tokens per document: the first _TREES open a tree each, the others branch
 _TREES = 10
 _FACTORS = mix(np.arange(1000, 1000 + _TOKENS, dtype=np.uint64)) | np.uint64(1)
-_NODE = 40  # documents that a node compares exhaustively
-_PIVOTS = 8  # documents that a larger node first compares with all its others
+_NODE = 400  # unconnected documents that a node compares exhaustively
+_CHUNK = 500
+_PIVOTS = 8  # documents that a node with more of them first compares with all others
 
 
 def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -84,18 +85,20 @@ def _branch(first: bool):
 
 
 def _compare_nodes(least: float):
-    """Pairs of a node's documents that are not connected yet and whose tokens agree often enough."""
+    """Pairs of ``few`` and ``members`` that are not connected yet and whose tokens agree often enough."""
+    def arrays(members):
+        return (*(np.array([m[c] for m in members]) for c in ("doc_id", "label")),
+                np.frombuffer(b"".join(m["tokens"] for m in members), np.uint32).reshape(len(members), -1))
+
     def run(batches):
         for batch in batches:
-            out = []
-            for members in batch.column("members").to_pylist():
-                ids, labels = (np.array([m[c] for m in members]) for c in ("doc_id", "label"))
-                tokens = np.frombuffer(b"".join(m["tokens"] for m in members), np.uint32).reshape(len(ids), -1)
-                alike = (tokens[:, None] == tokens[None]).mean(2)
-                a, b = np.nonzero((alike >= least) & (labels[:, None] != labels) & (ids[:, None] < ids))
-                out.append((ids[a], ids[b]))
-            if out:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out)], ["a", "b"])
+            for i in range(batch.num_rows):
+                few, members = (arrays(batch.column(c)[i].as_py()) for c in ("few", "members"))
+                for doc_id, label, tokens in zip(*few):
+                    other = np.flatnonzero((members[1] != label) & ((members[2] == tokens).mean(1) >= least))
+                    if len(other):
+                        pair = np.full(len(other), doc_id), members[0][other]
+                        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(*pair)), pa.array(np.maximum(*pair))], ["a", "b"])
     return run
 
 
@@ -143,16 +146,16 @@ def _connect(rows: DataFrame, links: DataFrame, confirmed, signatures: DataFrame
         mixed = (labels.groupBy("node").agg(F.max_by("label", "n").alias("main"), (F.sum("n") - F.max("n")).alias("others"))
                  .where("others > 0"))
         rows = stored(rows.join(mixed, "node"))
-        small = (rows.where(F.col("n") <= _NODE).join(signatures, "doc_id").groupBy("node")
-                 .agg(F.collect_list(F.struct("doc_id", "label", "tokens")).alias("members")))
-        found.append(stored(small.select("members").mapInArrow(_compare_nodes(least), "a long, b long").distinct()))
-        large = rows.where(F.col("n") > _NODE)
-        if large.isEmpty():
+        # Two documents of the largest group need no comparing, so one side is always among the others.
+        member = F.collect_list(F.struct("doc_id", "label", "tokens"))
+        ready = rows.where(F.col("others") <= _NODE).join(signatures, "doc_id")
+        few = ready.where("label != main").groupBy("node").agg(member.alias("few"))
+        chunk = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / _CHUNK)).alias("chunk")
+        found.append(stored(ready.groupBy("node", chunk).agg(member.alias("members")).join(few, "node")
+                            .select("few", "members").mapInArrow(_compare_nodes(least), "a long, b long").distinct()))
+        many = rows.where(F.col("others") > _NODE)
+        if many.isEmpty():
             break
-        few = large.where((F.col("others") <= _NODE) & (F.col("label") != F.col("main")))
-        crossed = few.select("node", F.col("doc_id").alias("a")).join(large.select("node", F.col("doc_id").alias("b")), "node")
-        found.append(stored(_likely(crossed, signatures, least)))
-        many = large.where(F.col("others") > _NODE)
         new = confirmed(_likely(_pivot_pairs(many), signatures, least + 0.2))
         if not new.isEmpty():
             links = links.unionByName(new)
@@ -165,7 +168,8 @@ def _connect(rows: DataFrame, links: DataFrame, confirmed, signatures: DataFrame
     ra, rb = (roots.select(F.col("doc_id").alias(c), F.col("root").alias(f"root_{c}")) for c in "ab")
     apart = (pairs.distinct().join(ra, "a", "left").join(rb, "b", "left")
              .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b"))
-    return connected_components(links.unionByName(confirmed(apart)))
+    new = confirmed(apart)
+    return roots if new.isEmpty() else connected_components(links.unionByName(new))
 
 
 def _full_sets(width: int):
