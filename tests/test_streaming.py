@@ -1,6 +1,9 @@
 import datetime as dt
+from decimal import Decimal
 import os
 
+from tidemark.schemas import API_RESPONSES, GOLD_PRICE, nullable
+from tidemark.streaming.prices import ingest_prices_stream
 from tidemark.schemas import DEPARTURE_UPDATES, INTERN_ATTENDANCE, nullable
 from tidemark.streaming.departures import departure_updates_stream
 
@@ -30,3 +33,36 @@ def test_late_older_update_does_not_win_and_replay_changes_nothing(spark, workdi
     job = departure_updates_stream(spark, att, source, snapshot, checkpoint, buckets=4)
     got = {r.id: r.departure_time for r in job.table().collect()}
     assert got == {1: ts("2025-01-06 18:30:00"), 2: None}
+
+
+def _gold_answer(run_id: int, minute: int, body: str) -> tuple:
+    """A landed answer made up for the test."""
+    at = dt.datetime(2025, 3, 1, 8, minute)
+    return (run_id, run_id, "gold", "u", 1, at, at, 200, body, None)
+
+
+def test_no_price_is_lost_beside_other_writers_and_streams(spark, workdir):
+    source, warehouse = f"{workdir}/in", f"{workdir}/wh"
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+
+    def land(*rows):
+        spark.createDataFrame(list(rows), nullable(API_RESPONSES)).coalesce(1).write.mode("append").parquet(source)
+
+    def prices():
+        rows = spark.read.parquet(f"{warehouse}/gold_price.parquet").collect()
+        assert len({r.id for r in rows}) == len(rows)
+        return sorted(float(r.price_usd) for r in rows)
+
+    try:
+        land(_gold_answer(1, 1, '{"price": 10}'))
+        ingest_prices_stream(spark, source, warehouse, f"{workdir}/one")
+        other = spark.createDataFrame([(2, Decimal("99.00"), dt.datetime(2025, 3, 1, 9))], nullable(GOLD_PRICE))
+        other.write.mode("append").parquet(f"{warehouse}/gold_price.parquet")
+        land(_gold_answer(2, 2, '\n{"price": 20, "a": 1, "a": 2}'), _gold_answer(3, 3, '{"price": 5} junk'))
+        ingest_prices_stream(spark, source, warehouse, f"{workdir}/one")
+        assert prices() == [10, 20, 99]
+        land(_gold_answer(4, 4, '{"price": 40}'))
+        ingest_prices_stream(spark, source, warehouse, f"{workdir}/two")
+        assert prices() == [10, 20, 40, 99]
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")

@@ -13,13 +13,19 @@ from pyspark.sql import functions as F
 
 
 def parse_body(body: Column) -> Column:
-    """Parse a JSON body into a variant; null when the text is not valid JSON."""
-    return F.try_parse_json(F.trim(body))
+    """Parse a JSON body into a variant; null when the text is not valid JSON.
+
+    The parser stops after the first value, so the body is parsed inside an array, where anything that
+    follows is an error; a second value after a comma is told by the array's size.
+    """
+    inside = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    alone = F.try_variant_get(inside, "$[1]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(inside, "$[0]", "variant"))
 
 
 def json_kind(body: Column) -> Column:
     """``object``, ``array`` or ``other`` by the first non-blank character of a body."""
-    first = F.substring(F.ltrim(body), 1, 1)
+    first = F.substring(F.ltrim(body, F.lit(" \t\r\n")), 1, 1)
     return (F.when(first == "{", F.lit("object"))
             .when(first == "[", F.lit("array"))
             .otherwise(F.lit("other")))

@@ -57,12 +57,12 @@ def with_positions(df: DataFrame, order_by: Sequence[Column | str], *,
     spans = spans.withColumn(
         "_before", F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)))
     spans = spans.select(*keys, F.coalesce("_before", F.lit(0)).alias("_before"), "_first")
-    if not groups:
-        # One row per partition: bounded by the partition count, safe to broadcast.
-        spans = F.broadcast(spans)
+    # Without groups there is one row per partition, which is safe to broadcast.
 
     begin = start if isinstance(start, Column) else F.lit(start)
-    joined = tagged.join(spans, on=keys, how="inner")
+    spans = spans.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "_before", "_first")
+    same = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
+    joined = tagged.join(F.broadcast(spans) if not groups else spans, on=same, how="inner").drop(*[f"_k{i}" for i in range(len(keys))])
     pos = begin + F.col("_before") + (F.col("_local") - F.col("_first")) + 1
     return joined.withColumn(name, pos.cast("long")).drop("_pid", "_local", "_before", "_first")
 

@@ -303,7 +303,7 @@ def price_table_sql(spark: SparkSession, root: str, statement: str | None = None
 
 
 def jdbc_price_tables(spark: SparkSession, root: str, url: str | None = None,
-                      query_timeout: int = 3) -> DataFrame:
+                      query_timeout: int | None = None) -> DataFrame:
     """Append the price and attendance tables to a database and read them back in parallel.
 
     Without ``url`` an embedded in-memory Derby database private to this process

@@ -50,7 +50,8 @@ class DepartureUpdates:
             F.when(newer, F.col("_logged_at")).otherwise(F.col("applied_logged_at")).alias("applied_logged_at"),
             F.when(newer, F.col("_update_id")).otherwise(F.col("applied_update_id")).alias("applied_update_id"),
             "bucket")
-        materialize(merged).write.mode("overwrite").partitionBy("bucket").parquet(self.snapshot)
+        (materialize(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(self.snapshot))
 
     def table(self) -> DataFrame:
         return self.spark.read.parquet(self.snapshot).select(*ATTENDANCE_COLUMNS)
