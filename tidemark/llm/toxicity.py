@@ -129,7 +129,7 @@ def _share(word: dict[int, float], landmark: dict[int, float]) -> float:
     return sum(w * landmark.get(c, 0) for c, w in word.items()) / sum(w * w for w in landmark.values())
 
 
-def fit_toxicity(texts: list[str], label: np.ndarray, most_landmarks: int = 48, decay: float = 1e-4) -> ToxicityModel:
+def fit_toxicity(texts: list[str], label: np.ndarray, most_landmarks: int = 48, decay: float = 1e-2) -> ToxicityModel:
     words = choose_landmarks(texts, label, most_landmarks)
     table = np.zeros((1 << 15, max(1, len(words))), np.float32)
     ends = np.cumsum([len(w) for w in words], dtype=np.int64)
