@@ -25,7 +25,7 @@ from .words import mix, slices, split_words, window_hash, word_sums
 _TOKENS = 96  # minwise tokens per document: the first _TREES open a tree each, the others branch
 _TREES = 10
 _FACTORS = mix(np.arange(1000, 1000 + _TOKENS, dtype=np.uint64)) | np.uint64(1)
-_NODE = 400  # unconnected documents that a node compares exhaustively
+_NODE = 2000  # unconnected documents that a node compares exhaustively
 _CHUNK = 500
 _PIVOTS = 8  # documents that a node with more of them first compares with all others
 
