@@ -8,14 +8,16 @@ Candidate links are then confirmed on the full sets.
 
 Documents with equal sets count once. Links to the first document of each node are confirmed before any
 others, so near copies are connected early and their nodes need no further comparing, however large the
-group. What is left to compare are documents that are not connected yet.
+group. What is left to compare are documents that are not connected yet. A node looks at their minwise
+tokens first, then at the full sets of those that could be linked, and returns only links that connect
+something new: rows grow with the documents, not with their pairs.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
@@ -27,6 +29,7 @@ _TREES = 10
 _FACTORS = mix(np.arange(1000, 1000 + _TOKENS, dtype=np.uint64)) | np.uint64(1)
 _NODE = 2000  # unconnected documents that a node compares exhaustively
 _CHUNK = 500
+_CHUNK_SHINGLES = 200_000  # of full sets that are compared with others at once
 _PIVOTS = 8  # documents that a node with more of them first compares with all others
 
 
@@ -84,8 +87,8 @@ def _branch(first: bool):
     return run
 
 
-def _compare_nodes(least: float):
-    """Pairs of ``few`` and ``members`` that are not connected yet and whose tokens agree often enough."""
+def _compare_tokens(least: float):
+    """Documents of each node that may be linked with one they are not connected to yet."""
     def arrays(members):
         return (*(np.array([m[c] for m in members]) for c in ("doc_id", "label")),
                 np.frombuffer(b"".join(m["tokens"] for m in members), np.uint32).reshape(len(members), -1))
@@ -94,11 +97,47 @@ def _compare_nodes(least: float):
         for batch in batches:
             for i in range(batch.num_rows):
                 few, members = (arrays(batch.column(c)[i].as_py()) for c in ("few", "members"))
-                for doc_id, label, tokens in zip(*few):
-                    other = np.flatnonzero((members[1] != label) & ((members[2] == tokens).mean(1) >= least))
-                    if len(other):
-                        pair = np.full(len(other), doc_id), members[0][other]
-                        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(*pair)), pa.array(np.maximum(*pair))], ["a", "b"])
+                left, right = np.zeros(len(few[0]), bool), np.zeros(len(members[0]), bool)
+                for j, (label, tokens) in enumerate(zip(*few[1:])):
+                    alike = (members[1] != label) & ((members[2] == tokens).mean(1) >= least)
+                    left[j] = alike.any()
+                    right |= alike
+                found = np.union1d(few[0][left], members[0][right])
+                if len(found):
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), batch.column("node")[i].as_py())), pa.array(found)],
+                                                     ["node", "doc_id"])
+    return run
+
+
+def _compare_sets(percent: int):
+    """Links between ``few`` and ``members`` by their full sets, without those between documents already connected."""
+    def arrays(members):
+        sets = [np.frombuffer(m["shingles"], np.uint64) for m in members]
+        return (*(np.array([m[c] for m in members]) for c in ("doc_id", "label")), sets, np.array([len(s) for s in sets]))
+
+    def run(batches):
+        for batch in batches:
+            for i in range(batch.num_rows):
+                (ids, labels, sets, _), (others, other_labels, other_sets, sizes) = (
+                    arrays(batch.column(c)[i].as_py()) for c in ("few", "members"))
+                known, codes = np.unique(np.concatenate(other_sets), return_inverse=True)
+                starts, present = np.cumsum(sizes) - sizes, np.zeros(len(known), bool)
+                pairs = []
+                for j, own in enumerate(sets):
+                    if (other_labels == labels[j]).all():
+                        continue
+                    at = np.minimum(np.searchsorted(known, own), len(known) - 1)
+                    at = at[known[at] == own]
+                    present[at] = True
+                    common = np.add.reduceat(present[codes], starts, dtype=np.int64)
+                    present[at] = False
+                    linked = (other_labels != labels[j]) & (100 * common >= percent * (len(own) + sizes - common))
+                    joined, first = np.unique(other_labels[linked], return_index=True)
+                    pairs += [(ids[j], other) for other in others[linked][first]]
+                    other_labels[np.isin(other_labels, joined)] = labels[j]
+                    labels[np.isin(labels, joined)] = labels[j]
+                if pairs:
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.array(pairs, np.int64).T], ["a", "b"])
     return run
 
 
@@ -132,27 +171,33 @@ def _pivot_pairs(rows: DataFrame) -> DataFrame:
     return rows.join(pivots, "node").where("label != other").select("a", F.col("doc_id").alias("b"))
 
 
-def _connect(rows: DataFrame, links: DataFrame, confirmed, signatures: DataFrame, least: float) -> DataFrame:
-    """Roots of all connected documents, following the trees down until every node is compared.
+def _labelled(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """Rows of nodes whose documents are not all connected.
 
-    Only pairs of documents that are not connected yet are ever confirmed.
+    ``label`` is a document's connected group, ``main`` the node's largest one and ``others`` the number of
+    documents outside it. Two documents of the largest group need no comparing, so one is always among the others.
     """
+    rows = rows.join(roots, "doc_id", "left").select("node", "doc_id", F.coalesce("root", "doc_id").alias("label"))
+    labels = rows.groupBy("node", "label").agg(F.count(F.lit(1)).alias("n"))
+    mixed = (labels.groupBy("node").agg(F.max_by("label", "n").alias("main"), F.sum("n").alias("n"), (F.sum("n") - F.max("n")).alias("others"))
+             .where("others > 0"))
+    return stored(rows.join(mixed, "node"))
+
+
+def _chunks(parts: Column) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.greatest(F.lit(1), F.ceil(parts))).alias("chunk")
+
+
+def _connect(rows: DataFrame, links: DataFrame, confirmed, signatures: DataFrame, sets, percent: int, least: float) -> DataFrame:
+    """Roots of all connected documents, following the trees down until every node is compared."""
     roots, found = connected_components(links), []
     while True:
-        rows = (rows.join(roots, "doc_id", "left")
-                .select("node", "doc_id", "n", F.coalesce("root", "doc_id").alias("label")))
-        labels = rows.groupBy("node", "label").agg(F.count(F.lit(1)).alias("n"))
-        # others: documents outside the node's largest connected group
-        mixed = (labels.groupBy("node").agg(F.max_by("label", "n").alias("main"), (F.sum("n") - F.max("n")).alias("others"))
-                 .where("others > 0"))
-        rows = stored(rows.join(mixed, "node"))
-        # Two documents of the largest group need no comparing, so one side is always among the others.
+        rows = _labelled(rows, roots)
         member = F.collect_list(F.struct("doc_id", "label", "tokens"))
         ready = rows.where(F.col("others") <= _NODE).join(signatures, "doc_id")
         few = ready.where("label != main").groupBy("node").agg(member.alias("few"))
-        chunk = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / _CHUNK)).alias("chunk")
-        found.append(stored(ready.groupBy("node", chunk).agg(member.alias("members")).join(few, "node")
-                            .select("few", "members").mapInArrow(_compare_nodes(least), "a long, b long").distinct()))
+        found.append(stored(ready.groupBy("node", _chunks(F.col("n") / _CHUNK)).agg(member.alias("members")).join(few, "node")
+                            .select("node", "few", "members").mapInArrow(_compare_tokens(least), "node long, doc_id long").distinct()))
         many = rows.where(F.col("others") > _NODE)
         if many.isEmpty():
             break
@@ -162,13 +207,16 @@ def _connect(rows: DataFrame, links: DataFrame, confirmed, signatures: DataFrame
             roots = connected_components(links)
         rows = _shared_nodes(many.join(signatures, "doc_id").select("node", "doc_id", "tokens")
                              .mapInArrow(_branch(False), "node long, doc_id long"))
-    pairs = found[0]
+    alike = found[0]
     for more in found[1:]:
-        pairs = pairs.unionByName(more)
-    ra, rb = (roots.select(F.col("doc_id").alias(c), F.col("root").alias(f"root_{c}")) for c in "ab")
-    apart = (pairs.distinct().join(ra, "a", "left").join(rb, "b", "left")
-             .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b"))
-    new = confirmed(apart)
+        alike = alike.unionByName(more)
+    alike = _labelled(alike, roots)
+    sizes = alike.join(signatures, "doc_id").groupBy("node").agg((F.sum("n_shingles") / _CHUNK_SHINGLES).alias("parts"))
+    full = alike.join(sizes, "node").join(sets(alike.select("doc_id").distinct()), "doc_id")
+    member = F.collect_list(F.struct("doc_id", "label", "shingles"))
+    few, members = (part.groupBy("node", _chunks(F.col("parts"))).agg(member.alias(name)).drop("chunk")
+                    for part, name in ((full.where("label != main"), "few"), (full, "members")))
+    new = stored(few.join(members, "node").select("few", "members").mapInArrow(_compare_sets(percent), "a long, b long"))
     return roots if new.isEmpty() else connected_components(links.unionByName(new))
 
 
@@ -209,20 +257,22 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) ->
         _signatures(width), "doc_id long, n_shingles long, set_a long, set_b long, tokens binary"))
     same = ["set_a", "set_b", "n_shingles"]
     firsts = stored(every.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_doc")))
-    unique = stored(every.join(firsts.select(F.col("first_doc").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "tokens"))
+    unique = stored(every.join(firsts.select(F.col("first_doc").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "n_shingles", "tokens"))
+
+    def sets(needed: DataFrame) -> DataFrame:
+        return stored(texts.join(needed, "doc_id", "left_semi").mapInArrow(_full_sets(width), "doc_id long, shingles binary"))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         pairs = stored(pairs)
-        needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        sets = stored(texts.join(needed, "doc_id", "left_semi").mapInArrow(_full_sets(width), "doc_id long, shingles binary"))
-        x = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
-        y = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
+        full = sets(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+        x = full.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
+        y = full.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
         return stored(pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(_confirm(percent), "a long, b long"))
 
     least = percent / 100 - 0.25  # over five standard errors below the threshold
     rows = _shared_nodes(unique.mapInArrow(_branch(True), "node long, doc_id long"))
     links = confirmed(_likely(rows.select(F.col("lead").alias("a"), F.col("doc_id").alias("b")), unique, least))
-    roots = _connect(rows, links, confirmed, unique, least)
+    roots = _connect(rows, links, confirmed, unique, sets, percent, least)
 
     groups = firsts.join(roots.withColumnRenamed("doc_id", "first_doc"), "first_doc", "left")
     component = F.coalesce("root", "first_doc", "doc_id")
