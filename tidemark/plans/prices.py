@@ -180,17 +180,20 @@ def prices_newest_first(spark: SparkSession, root: str) -> DataFrame:
 
 # Reports ------------------------------------------------------------------------
 
+def _stamped(spark: SparkSession, root: str) -> DataFrame:
+    return prices.stamped_price_rows(_gold(spark, root), _crypto(spark, root))
+
+
 def html_price_tables(spark: SparkSession, root: str) -> DataFrame:
-    return reports.html_price_tables(prices.stamped_price_rows(_gold(spark, root), _crypto(spark, root)))
+    return reports.html_price_tables(_stamped(spark, root))
 
 
 def daily_price_report(spark: SparkSession, root: str) -> DataFrame:
-    tables = reports.html_price_tables(prices.stamped_price_rows(_gold(spark, root), _crypto(spark, root)))
-    return reports.daily_price_report(tables)
+    return reports.daily_price_report(_stamped(spark, root))
 
 
 def report_outbox(spark: SparkSession, root: str) -> DataFrame:
-    return reports.report_outbox(daily_price_report(spark, root), read_table(spark, root, "recipients"))
+    return reports.report_outbox(reports.report_days(_stamped(spark, root)), read_table(spark, root, "recipients"))
 
 
 # Appends and ids ----------------------------------------------------------------
@@ -278,7 +281,7 @@ def hourly_price_run(spark: SparkSession, warehouse: str, reports_root: str | No
             .select(F.col("gold_polled_at").cast("date").alias("day")).distinct())
     stamped = prices.stamped_price_rows(read_table(spark, warehouse, "gold_price"),
                                         read_table(spark, warehouse, "crypto_price"))
-    pages = reports.daily_price_report(reports.html_price_tables(stamped.join(days, "day", "left_semi")))
+    pages = reports.daily_price_report(stamped.join(days, "day", "left_semi"))
     reports_root = reports_root or scratch_path(spark, "price-reports")
     pages = materialize(pages)
     write_report_files(pages, reports_root)
