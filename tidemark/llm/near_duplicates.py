@@ -190,6 +190,10 @@ def _chunks(parts: Column) -> Column:
 
 def _connect(rows: DataFrame, links: DataFrame, confirmed, signatures: DataFrame, sets, percent: int, least: float) -> DataFrame:
     """Roots of all connected documents, following the trees down until every node is compared."""
+    def joined(new: DataFrame) -> DataFrame:
+        # Known groups enter as one link per document, so few steps are left.
+        return connected_components(roots.select(F.col("doc_id").alias("a"), F.col("root").alias("b")).unionByName(new))
+
     roots, found = connected_components(links), []
     while True:
         rows = _labelled(rows, roots)
@@ -203,8 +207,7 @@ def _connect(rows: DataFrame, links: DataFrame, confirmed, signatures: DataFrame
             break
         new = confirmed(_likely(_pivot_pairs(many), signatures, least + 0.2))
         if not new.isEmpty():
-            links = links.unionByName(new)
-            roots = connected_components(links)
+            roots = joined(new)
         rows = _shared_nodes(many.join(signatures, "doc_id").select("node", "doc_id", "tokens")
                              .mapInArrow(_branch(False), "node long, doc_id long"))
     alike = found[0]
@@ -217,7 +220,7 @@ def _connect(rows: DataFrame, links: DataFrame, confirmed, signatures: DataFrame
     few, members = (part.groupBy("node", _chunks(F.col("parts"))).agg(member.alias(name)).drop("chunk")
                     for part, name in ((full.where("label != main"), "few"), (full, "members")))
     new = stored(few.join(members, "node").select("few", "members").mapInArrow(_compare_sets(percent), "a long, b long"))
-    return roots if new.isEmpty() else connected_components(links.unionByName(new))
+    return roots if new.isEmpty() else joined(new)
 
 
 def _full_sets(width: int):
