@@ -9,7 +9,7 @@ class Scripted:
     def __init__(self, script):
         self.script = {k: list(v) for k, v in script.items()}
 
-    def __call__(self, url, timeout):
+    def __call__(self, url, timeout, headers):
         return self.script[url].pop(0)
 
 
@@ -30,3 +30,18 @@ def test_retries_until_ok_and_lands_every_attempt(spark):
     assert [(r.attempt, r.status) for r in by_url["u2"]] == [(1, None), (2, 503), (3, 200)]
     assert [r.status for r in by_url["u3"]] == [500, 500, 500]
     assert all(isinstance(r.requested_at, dt.datetime) and r.landed_at >= r.requested_at for r in rows)
+
+
+def _echo(url, timeout, headers):
+    """Made-up transport for the test: fails unless it gets the token and parameters it expects."""
+    good = {"http://gold?a=1": {"x-access-token": "made-up-token"}, "http://coins?a=1&ids=btc%2Ceth": {}}
+    return (200, "{}", None) if good.get(url) == headers else (400, None, "HTTP 400")
+
+
+def test_headers_and_parameters_are_sent_but_not_landed(spark):
+    requests = spark.createDataFrame([(1, 10, "gold", "http://gold?a=1"), (2, 10, "crypto", "http://coins?a=1")],
+                                     "request_id long, run_id long, endpoint string, url string")
+    rows = fetch_responses(requests, _echo, attempts=1, headers={"gold": {"x-access-token": "made-up-token"}},
+                           params={"crypto": {"ids": "btc,eth"}}).collect()
+    assert {(r.url, r.status) for r in rows} == {("http://gold?a=1", 200), ("http://coins?a=1", 200)}
+    assert "made-up-token" not in str(rows)

@@ -12,25 +12,27 @@ from __future__ import annotations
 
 import datetime as dt
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from urllib.parse import urlencode
 
 import pandas as pd
 from pyspark.sql import DataFrame
 
 from ..session import materialize
 
-Transport = Callable[[str, float], tuple]
+Transport = Callable[[str, float, Mapping[str, str]], tuple]
+ByEndpoint = Mapping[str, Mapping[str, str]]
 
 ATTEMPT_SCHEMA = ("request_id long, run_id long, endpoint string, url string, attempt int, "
                   "requested_at timestamp_ntz, landed_at timestamp_ntz, status int, body string, error string")
 
 
-def urllib_transport(url: str, timeout: float) -> tuple[int | None, str | None, str | None]:
+def urllib_transport(url: str, timeout: float, headers: Mapping[str, str]) -> tuple[int | None, str | None, str | None]:
     """GET ``url``; (status, body, error). 4xx/5xx keep their body; transport errors have no status."""
     import urllib.error
     import urllib.request
     try:
-        with urllib.request.urlopen(url, timeout=timeout) as resp:
+        with urllib.request.urlopen(urllib.request.Request(url, headers=dict(headers)), timeout=timeout) as resp:
             return resp.status, resp.read().decode("utf-8", "replace"), None
     except urllib.error.HTTPError as e:
         body = e.read().decode("utf-8", "replace") if e.fp else None
@@ -40,22 +42,28 @@ def urllib_transport(url: str, timeout: float) -> tuple[int | None, str | None,
 
 
 def fetch_responses(requests: DataFrame, transport: Transport | None = None, timeout: float = 10.0,
-                    attempts: int = 3, retry_delay: float = 0.0, concurrency: int = 8) -> DataFrame:
+                    attempts: int = 3, retry_delay: float = 0.0, concurrency: int = 8,
+                    headers: ByEndpoint | None = None, params: ByEndpoint | None = None) -> DataFrame:
     """Send every request on the executors and return one row per attempt.
 
     An attempt fails on a transport error or a status other than 200 and is
     retried after ``retry_delay`` seconds, up to ``attempts`` attempts in all.
     The result is checkpointed, so downstream steps never fetch twice.
+
+    ``headers`` and ``params`` (query parameters) go with the requests of their
+    endpoint. They may hold access tokens, so the rows keep only the plain url.
     """
-    send = transport or urllib_transport
+    send, headers, params = transport or urllib_transport, headers or {}, params or {}
 
     def fetch(batches):
         for pdf in batches:
             out = []
             for req in pdf.itertuples(index=False):
+                query = urlencode(params.get(req.endpoint, {}))
+                url = req.url + ("&" if "?" in req.url else "?") + query if query else req.url
                 for attempt in range(1, attempts + 1):
                     sent = dt.datetime.utcnow()
-                    status, body, error = send(req.url, timeout)
+                    status, body, error = send(url, timeout, headers.get(req.endpoint, {}))
                     out.append((req.request_id, req.run_id, req.endpoint, req.url, attempt, sent,
                                 dt.datetime.utcnow(), status, body, error))
                     if status == 200:
