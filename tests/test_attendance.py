@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators import attendance as ops
+from tidemark.operators import reports
 from tidemark.operators import updates as upd
 from tidemark.plans import attendance as jobs
 from tidemark.plans import attendance_sql as sql
@@ -21,6 +22,8 @@ CASES = [
     ("late_arrivals_by_intern", sql.LATE_ARRIVALS_BY_INTERN_SQL),
     ("duplicate_attendance_days", sql.DUPLICATE_ATTENDANCE_DAYS_SQL),
     ("open_attendance_rows", sql.OPEN_ATTENDANCE_ROWS_SQL),
+    ("workday_calendar", sql.WORKDAY_CALENDAR_SQL),
+    ("monthly_timesheets", sql.MONTHLY_TIMESHEETS_SQL),
 ]
 
 
@@ -105,3 +108,32 @@ def test_positions_do_not_depend_on_partitioning(spark, sf01):
     b = {r.id: r.position for r in ops.attendance_by_date(att.repartition(17, "id")).collect()}
     assert a == b
     assert sorted(a.values()) == list(range(1, len(a) + 1))
+
+
+def test_rows_with_bad_keys_are_refused_with_every_reason(spark, workdir):
+    day = dt.date(2025, 1, 6)
+    _att(spark, [(1, 5, day, None, None), (2, 5, day, None, None)]).write.parquet(f"{workdir}/intern_attendance.parquet")
+    rows = spark.createDataFrame([(10, 1), (11, 1), (12, 2), (13, None), (14, 7), (15, 8), (16, 8)], "update_id long, id long")
+    judged = {r.update_id: tuple(r)[2:] for r in jobs.insert_keyed_attendance(spark, workdir, rows).collect()}
+    both, taken, null, sound, repeated = ((False, True, True, False), (False, False, True, False), (True, False, False, False),
+                                          (False, False, False, True), (False, True, False, False))
+    assert judged == {10: both, 11: both, 12: taken, 13: null, 14: sound, 15: repeated, 16: repeated}
+    stored = spark.read.parquet(f"{workdir}/intern_attendance.parquet").orderBy("id").collect()
+    assert [tuple(r) for r in stored] == [(1, 5, day, None, None), (2, 5, day, None, None), (7, None, None, None, None)]
+    assert spark.read.parquet(f"{workdir}/intern_attendance_rejects.parquet").count() == 6
+
+
+def test_attendance_mail_has_its_months_figures(spark):
+    months = spark.createDataFrame([("2025-01", 3, None, 2)], "month string, total_days long, avg_hours double, on_time_arrivals long")
+    days = ops.workday_calendar(spark, dt.date(2025, 1, 31), dt.date(2025, 2, 3))
+    to = spark.createDataFrame([(1, " Lead@x.example", "attendance", True), (2, "lead@x.example ", "attendance", True),
+                                (3, "b@x.example", "price", True), (4, None, "attendance", True), (5, "c@x.example", "attendance", False)],
+                               "recipient_id long, address string, report string, active boolean")
+    mails = reports.attendance_outbox(days, months, to).orderBy("report_date").collect()
+    assert [tuple(m)[1:6] for m in mails] == [("lead@x.example", "Attendance Report - 2025-01-31", 3, None, 2),
+                                              ("lead@x.example", "Attendance Report - 2025-02-03", 0, 0.0, 0)]
+    assert "Average Hours Worked: nan hours" in mails[0].body and "Total Working Days: 0<" in mails[1].body
+
+
+def test_calendar_that_ends_before_it_starts_is_empty(spark):
+    assert ops.workday_calendar(spark, dt.date(2025, 1, 8), dt.date(2025, 1, 6)).count() == 0

@@ -5,6 +5,7 @@ import pytest
 from tidemark.operators import pets as ops
 from tidemark.plans import pets as jobs
 from tidemark.plans import pets_sql as sql
+from tidemark.plans.warehouse import insert_given_rows
 from tidemark.schemas import PET, PET_INSERTS, nullable
 
 from .oracle import assert_matches
@@ -59,3 +60,15 @@ def test_birth_date_rules(spark):
                      (6, "birth_date_invalid")]
     valid = ops.valid_pet_rows(raw).collect()
     assert [(r.row_no, r.birth_date) for r in valid] == [(1, dt.date(2020, 2, 29))]
+
+
+def test_given_rows_take_defaults_or_nothing_is_written(spark, workdir):
+    pet = {"name": "Max ", "pet_type": "Dog", "birth_date": dt.date(2018, 7, 5), "owner": "Jane"}
+    assert [r.pet_id for r in insert_given_rows(spark, workdir, "pet", [pet, pet]).collect()] == [1, 2]
+    for bad in ({**pet, "owner": None}, {**pet, "colour": "red"}):
+        with pytest.raises(ValueError):
+            insert_given_rows(spark, workdir, "pet", [pet, bad])
+    assert [r.pet_id for r in insert_given_rows(spark, workdir, "pet", [pet]).collect()] == [3]
+    assert [r.name for r in spark.read.parquet(f"{workdir}/pet.parquet").collect()] == ["Max "] * 3
+    prices = insert_given_rows(spark, workdir, "gold_price", [{}, {}]).collect()
+    assert prices[0].created_at == prices[1].created_at is not None and prices[0].price_usd is None

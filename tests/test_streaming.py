@@ -5,7 +5,7 @@ import os
 from tidemark.schemas import API_RESPONSES, GOLD_PRICE, nullable
 from tidemark.streaming.prices import ingest_prices_stream
 from tidemark.schemas import DEPARTURE_UPDATES, INTERN_ATTENDANCE, nullable
-from tidemark.streaming.departures import departure_updates_stream
+from tidemark.streaming.departures import DepartureUpdates, departure_updates_stream
 
 
 def ts(s):
@@ -27,10 +27,10 @@ def test_late_older_update_does_not_win_and_replay_changes_nothing(spark, workdi
     snapshot = os.path.join(workdir, "attendance.parquet")
     checkpoint = os.path.join(workdir, "ckpt")
     first.coalesce(1).write.parquet(os.path.join(source, "f=1"))
-    departure_updates_stream(spark, att, source, snapshot, checkpoint, buckets=4)
+    departure_updates_stream(spark, att, source, snapshot, checkpoint, bucket_rows=1)
     late.coalesce(1).write.parquet(os.path.join(source, "f=2"))
     first.coalesce(1).write.parquet(os.path.join(source, "f=3"))   # a replayed landing
-    job = departure_updates_stream(spark, att, source, snapshot, checkpoint, buckets=4)
+    job = departure_updates_stream(spark, att, source, snapshot, checkpoint, bucket_rows=1)
     got = {r.id: r.departure_time for r in job.table().collect()}
     assert got == {1: ts("2025-01-06 18:30:00"), 2: None}
 
@@ -66,3 +66,16 @@ def test_no_price_is_lost_beside_other_writers_and_streams(spark, workdir):
         assert prices() == [10, 20, 40, 99]
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+
+
+def test_updates_of_recent_rows_leave_older_files_alone(spark, workdir):
+    day, at = dt.date(2025, 1, 6), ts("2025-01-06 09:00:00")
+    att = spark.createDataFrame([(i, 5, day, at, None) for i in range(40)], nullable(INTERN_ATTENDANCE))
+    source, snapshot = f"{workdir}/updates", f"{workdir}/attendance.parquet"
+    spark.createDataFrame([(1, 35, at, at)], nullable(DEPARTURE_UPDATES)).write.parquet(f"{source}/f=1")
+    DepartureUpdates(spark, att, snapshot, bucket_rows=10)
+    before = {b: set(os.listdir(f"{snapshot}/bucket={b}")) for b in range(4)}
+    job = departure_updates_stream(spark, att, source, snapshot, f"{workdir}/ckpt", bucket_rows=10)
+    after = {b: set(os.listdir(f"{snapshot}/bucket={b}")) for b in range(4)}
+    assert [before[b] == after[b] for b in range(4)] == [True, True, True, False]
+    assert sorted(r.id for r in job.table().collect()) == list(range(40))

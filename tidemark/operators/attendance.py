@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions import (at_time, hours_between, in_month, month_label, on_time,
                          round_even, time_of_day)
+from ..functions.clock import MICROS_PER_HOUR
 from .positions import with_positions
 
 ARRIVAL_CUTOFF = "09:00:00"
@@ -103,6 +104,27 @@ def late_arrivals_by_intern(att: DataFrame, cutoff: str = ARRIVAL_CUTOFF) -> Dat
                  F.count_if(arrival.isNull()).alias("no_arrival")))
 
 
+def monthly_timesheets(att: DataFrame, cutoff: str = ARRIVAL_CUTOFF) -> DataFrame:
+    """Per intern and month: workdays, days present and absent, late arrivals and hours worked.
+
+    A day that was recorded again counts once, by its smallest id. Days are first reduced to one row, so an
+    intern with very many rows is combined before the shuffle. Weekend days add hours but no presence.
+    """
+    times = F.min_by(F.struct("arrival_time", "departure_time"), "id")
+    days = (att.where(F.col("intern_id").isNotNull() & F.col("date").isNotNull())
+            .groupBy("intern_id", "date").agg(times.alias("t")).select("intern_id", "date", "t.*"))
+    first = F.to_date(F.concat("month", F.lit("-01")))
+    workdays = F.size(F.filter(F.sequence(first, F.last_day(first)), lambda d: F.weekday(d) < 5)).cast("long")
+    arrival = F.col("arrival_time")
+    micros = F.timestamp_diff("MICROSECOND", arrival, F.col("departure_time"))
+    return (days.groupBy("intern_id", month_label("date").alias("month"))
+            .agg(F.count_if(F.weekday("date") < 5).alias("present"),
+                 F.count_if(arrival.isNotNull() & ~on_time(arrival, cutoff)).alias("late"),
+                 (F.sum(micros).cast("double") / float(MICROS_PER_HOUR)).alias("hours"))
+            .select("intern_id", "month", workdays.alias("workdays"), "present",
+                    (workdays - F.col("present")).alias("absent"), "late", "hours"))
+
+
 def duplicate_attendance_days(att: DataFrame) -> DataFrame:
     """(intern, date) pairs recorded more than once, with their ids; smallest id kept."""
     return (att.where(F.col("date").isNotNull())
@@ -134,9 +156,9 @@ def attendance_by_date(att: DataFrame) -> DataFrame:
 
 
 def workday_calendar(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
-    """Monday-to-Friday dates from ``start`` to ``end`` inclusive (no holidays)."""
-    days = spark.range(1).select(
-        F.explode(F.sequence(F.lit(start), F.lit(end), F.expr("INTERVAL 1 DAY"))).alias("date"))
+    """Monday-to-Friday dates from ``start`` to ``end`` inclusive (no holidays); none if ``end`` is earlier."""
+    days = spark.range(0, max(0, (end - start).days + 1), 1, 1).select(
+        F.date_add(F.lit(start), F.col("id").cast("int")).alias("date"))
     return days.where(F.weekday("date") < 5)
 
 

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from ..operators import attendance as ops
 from ..operators import updates as upd
+from ..operators.keys import with_key_faults
 from ..operators.positions import current_max_id, with_serial_ids
+from ..operators.reports import attendance_outbox as outbox_rows
 from ..operators.reports import attendance_report
 from ..schemas import INTERN_ATTENDANCE
 from ..session import scratch_path
@@ -22,6 +24,10 @@ from ..sources.tables import read_table, table_path
 from .warehouse import append_rows, create_table, materialize, write_snapshot
 
 
+#: First day on which the weekday job ran.
+SCHEDULE_START = dt.date(2025, 1, 6)
+
+
 def _attendance(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "intern_attendance")
 
@@ -171,3 +177,40 @@ def attendance_daily_run(spark: SparkSession, warehouse: str, start: dt.date | N
     report = attendance_report(ops.attendance_summary(after, end, end))
     append_rows(report, table_path(warehouse, "attendance_reports"))
     return rows
+
+
+def workday_calendar(spark: SparkSession, root: str, start: dt.date = SCHEDULE_START,
+                     end: dt.date | None = None) -> DataFrame:
+    """Days on which the weekday job runs; ``end`` defaults to the latest attendance date."""
+    end = end or ops.latest_date(_attendance(spark, root)) or start - dt.timedelta(days=1)
+    return ops.workday_calendar(spark, start, end)
+
+
+def attendance_outbox(spark: SparkSession, root: str, start: dt.date = SCHEDULE_START,
+                      end: dt.date | None = None) -> DataFrame:
+    """The attendance mail of every weekday run to each active recipient; nothing is sent."""
+    months = ops.attendance_month_series(_attendance(spark, root))
+    return outbox_rows(workday_calendar(spark, root, start, end), months, read_table(spark, root, "recipients"))
+
+
+def monthly_timesheets(spark: SparkSession, root: str) -> DataFrame:
+    """Timesheets of all interns and months, after the logged departures."""
+    return ops.monthly_timesheets(upd.apply_departure_updates(
+        _attendance(spark, root), read_table(spark, root, "departure_updates")))
+
+
+def insert_keyed_attendance(spark: SparkSession, warehouse: str, rows: DataFrame) -> DataFrame:
+    """Append attendance rows that bring their own ids, unless an id is null, repeated or taken.
+
+    Columns that ``rows`` lacks become null. Refused rows go to ``intern_attendance_rejects.parquet`` with
+    their reasons. Returns ``rows`` with a flag for each reason and ``inserted``.
+    """
+    path = table_path(warehouse, "intern_attendance")
+    create_table(spark, path, INTERN_ATTENDANCE)
+    sound = ~(F.col("key_null") | F.col("key_repeated") | F.col("key_taken"))
+    judged = materialize(with_key_faults(rows, spark.read.parquet(path)).withColumn("inserted", sound))
+    append_rows(judged.where("inserted").select(
+        *[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+          for f in INTERN_ATTENDANCE.fields]), path)
+    append_rows(judged.where("NOT inserted"), table_path(warehouse, "intern_attendance_rejects"))
+    return judged

@@ -93,3 +93,26 @@ SELECT a.id, a.intern_id, a.date, a.arrival_time,
             ELSE a.departure_time END AS departure_time
 FROM intern_attendance a
 """
+
+WORKDAY_CALENDAR_SQL = """
+SELECT CAST(day AS DATE) AS date
+FROM generate_series(TIMESTAMP '2025-01-06', (SELECT CAST(max(date) AS TIMESTAMP) FROM intern_attendance), INTERVAL 1 DAY) t(day)
+WHERE isodow(day) < 6
+"""
+
+MONTHLY_TIMESHEETS_SQL = f"""
+WITH days AS (
+  SELECT *, strftime(date, '%Y-%m') AS month FROM ({APPLY_DEPARTURE_UPDATES_SQL})
+  WHERE intern_id IS NOT NULL AND date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY intern_id, date ORDER BY id) = 1),
+months AS (
+  SELECT month, count(*) AS workdays
+  FROM (SELECT DISTINCT month, CAST(date_trunc('month', date) AS TIMESTAMP) AS first FROM days),
+       generate_series(0, 30) t(n)
+  WHERE isodow(first + to_days(CAST(n AS INT))) < 6 AND strftime(first + to_days(CAST(n AS INT)), '%Y-%m') = month
+  GROUP BY month)
+SELECT intern_id, month, workdays, count(*) FILTER (WHERE isodow(date) < 6) AS present, workdays - present AS absent,
+       count(*) FILTER (WHERE CAST(arrival_time AS TIME) > TIME '09:00:00') AS late,
+       sum(date_diff('microsecond', arrival_time, departure_time)) / 3.6e9 AS hours
+FROM days JOIN months USING (month) GROUP BY intern_id, month, workdays
+"""

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import appends, catalog, conversion, health, prices, reports
+from ..operators import appends, catalog, conversion, health, price_trends, prices, reports
 from ..operators.positions import current_max_id, with_serial_ids
 from ..schemas import CRYPTO_PRICE, GOLD_PRICE
 from ..session import scratch_path
@@ -178,6 +178,18 @@ def prices_newest_first(spark: SparkSession, root: str) -> DataFrame:
     return prices.prices_newest_first(_gold(spark, root), _crypto(spark, root))
 
 
+def daily_top_movers(spark: SparkSession, root: str) -> DataFrame:
+    return price_trends.daily_top_movers(_crypto(spark, root))
+
+
+def gold_coin_correlation(spark: SparkSession, root: str) -> DataFrame:
+    return price_trends.gold_coin_correlation(_gold(spark, root), _crypto(spark, root))
+
+
+def thb_price_history(spark: SparkSession, root: str) -> DataFrame:
+    return price_trends.thb_price_history(_gold(spark, root), _crypto(spark, root), fx_thb_rates(spark, root))
+
+
 # Reports ------------------------------------------------------------------------
 
 def _stamped(spark: SparkSession, root: str) -> DataFrame:

@@ -208,3 +208,42 @@ SELECT p.response_id, i.coin_id, 'removed'
 FROM pairs p JOIN ids i ON i.response_id = p.prev_id
 WHERE NOT EXISTS (SELECT 1 FROM ids j WHERE j.response_id = p.response_id AND j.coin_id = i.coin_id)
 """
+
+DAILY_TOP_MOVERS_SQL = f"""
+WITH closes AS (SELECT symbol, day, close FROM ({DAILY_COIN_OHLC_SQL}) WHERE close IS NOT NULL),
+before AS (SELECT *, lag(close) OVER (PARTITION BY symbol ORDER BY day) AS previous_close FROM closes),
+moved AS (
+  SELECT *, CAST(close - previous_close AS DOUBLE) / CAST(previous_close AS DOUBLE) * 100 AS change_pct,
+         CASE WHEN close > previous_close THEN 'up' ELSE 'down' END AS direction
+  FROM before WHERE previous_close <> 0 AND close <> previous_close)
+SELECT day, direction,
+       row_number() OVER (PARTITION BY day, direction
+                          ORDER BY CASE direction WHEN 'up' THEN -change_pct ELSE change_pct END, symbol) AS rank,
+       symbol, close, previous_close, change_pct
+FROM moved QUALIFY rank <= 10
+"""
+
+GOLD_COIN_CORRELATION_SQL = f"""
+WITH both_closes AS (
+  SELECT c.symbol, c.day, ln(CAST(c.close AS DOUBLE)) AS coin, ln(CAST(g.last_usd AS DOUBLE)) AS gold
+  FROM ({DAILY_COIN_OHLC_SQL}) c JOIN ({GOLD_DAILY_SUMMARY_SQL}) g USING (day) WHERE c.close > 0 AND g.last_usd > 0),
+changes AS (
+  SELECT symbol, coin - lag(coin) OVER w AS coin, gold - lag(gold) OVER w AS gold
+  FROM both_closes WINDOW w AS (PARTITION BY symbol ORDER BY day))
+SELECT symbol, count(coin) AS changes,
+       CASE WHEN count(coin) >= 3 AND max(coin) - min(coin) > 1e-12 AND max(gold) - min(gold) > 1e-12
+            THEN corr(coin, gold) END AS correlation
+FROM changes GROUP BY symbol
+"""
+
+THB_PRICE_HISTORY_SQL = f"""
+WITH rates AS (
+  SELECT polled_at, arg_max(thb_rate, run_id) AS thb_rate FROM ({FX_THB_RATES_SQL})
+  WHERE thb_rate IS NOT NULL GROUP BY polled_at),
+stored AS (
+  SELECT 'gold_price' AS target, id, CAST(NULL AS VARCHAR) AS symbol, created_at,
+         CAST(price_usd AS DECIMAL(24, 8)) AS price_usd FROM gold_price
+  UNION ALL SELECT 'crypto_price', id, symbol, created_at, CAST(price_usd AS DECIMAL(24, 8)) FROM crypto_price)
+SELECT s.*, r.thb_rate, r.polled_at AS rate_at, CAST(s.price_usd AS DOUBLE) * r.thb_rate AS price_thb
+FROM stored s ASOF LEFT JOIN rates r ON s.created_at >= r.polled_at
+"""

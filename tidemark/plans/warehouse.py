@@ -7,14 +7,19 @@ so a reader of the old snapshot is never disturbed.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from ..schemas import nullable
+from ..operators.positions import current_max_id
+from ..schemas import TABLES, nullable
 from ..session import materialize
+from ..sources.tables import table_path
 
-__all__ = ["table_exists", "create_table", "append_rows", "write_snapshot", "materialize"]
+__all__ = ["table_exists", "create_table", "append_rows", "insert_given_rows", "write_snapshot", "materialize"]
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -48,3 +53,26 @@ def write_snapshot(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+
+
+def insert_given_rows(spark: SparkSession, root: str, table: str, rows: Sequence[Mapping]) -> DataFrame:
+    """Append a few rows given for some of a table's columns; the others take their defaults.
+
+    An omitted key (the table's first column) continues after the largest one in the order given, an omitted
+    ``created_at`` is the time of the insert, anything else is null. An unknown column, or a null where the
+    table allows none, raises ValueError before anything is written. Returns the appended rows.
+    """
+    schema, path = TABLES[table], table_path(root, table)
+    create_table(spark, path, schema)
+    key, now = schema.names[0], dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    last = current_max_id(spark.read.parquet(path), key)
+    whole = [{key: last + i, **({"created_at": now} if "created_at" in schema.names else {}), **row}
+             for i, row in enumerate(rows, 1)]
+    for row in whole:
+        if unknown := set(row) - set(schema.names):
+            raise ValueError(f"{table} has no column {', '.join(sorted(unknown))}")
+        if missing := [f.name for f in schema.fields if not f.nullable and row.get(f.name) is None]:
+            raise ValueError(f"{table} needs a value for {', '.join(missing)}")
+    new = spark.createDataFrame([tuple(row.get(c) for c in schema.names) for row in whole], nullable(schema))
+    append_rows(new, path)
+    return new

@@ -77,3 +77,16 @@ def fetch_responses(requests: DataFrame, transport: Transport | None = None, tim
                .repartition(concurrency).mapInPandas(fetch, ATTEMPT_SCHEMA))
     # Land the attempts once: a later recomputation must not send the requests again.
     return materialize(fetched)
+
+
+#: Query parameters of the price services.
+PRICE_PARAMS = {"crypto": {"ids": "bitcoin,ethereum", "vs_currencies": "usd"}}
+
+
+def poll_price_endpoints(requests: DataFrame, gold_token: str, transport: Transport | None = None) -> DataFrame:
+    """Send gold, coin and rate requests with what each service needs: three attempts of 10 seconds at most.
+
+    The gold service takes its access token as a header; it appears in no returned column.
+    """
+    return fetch_responses(requests, transport, timeout=10.0, attempts=3,
+                           headers={"gold": {"x-access-token": gold_token}}, params=PRICE_PARAMS)

@@ -1,7 +1,8 @@
 """Streaming departure updates into a bucketed attendance snapshot.
 
 The snapshot is the attendance table plus the (logged_at, update_id) of the
-update that set each row, partitioned into ``buckets`` by ``id``. Each batch
+update that set each row, partitioned into buckets of ``bucket_rows`` consecutive
+ids: updates mostly concern recent rows, which share few buckets. Each batch
 reduces its updates to one winner per row, reads only the buckets it touches,
 keeps for every row the later of its current and its new update, and rewrites
 just those buckets (dynamic partition overwrite). Taking the later update makes
@@ -20,10 +21,10 @@ from ..schemas import DEPARTURE_UPDATES, nullable
 
 
 class DepartureUpdates:
-    def __init__(self, spark: SparkSession, attendance: DataFrame, snapshot: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, attendance: DataFrame, snapshot: str, bucket_rows: int = 1_000_000):
         self.spark = spark
         self.snapshot = snapshot
-        self.buckets = buckets
+        self.bucket_rows = bucket_rows
         if not table_exists(spark, snapshot):
             init = attendance.select(*ATTENDANCE_COLUMNS,
                                      F.lit(None).cast("timestamp_ntz").alias("applied_logged_at"),
@@ -32,7 +33,7 @@ class DepartureUpdates:
             init.write.mode("errorifexists").partitionBy("bucket").parquet(snapshot)
 
     def _bucket(self, key):
-        return F.pmod(key, F.lit(self.buckets)).cast("int")
+        return F.floor(key / self.bucket_rows).cast("long")
 
     def process(self, batch: DataFrame, epoch: int) -> None:
         winners = materialize(winning_updates(batch).withColumn("bucket", self._bucket(F.col("_key"))))
@@ -58,10 +59,10 @@ class DepartureUpdates:
 
 
 def departure_updates_stream(spark: SparkSession, attendance: DataFrame, source: str, snapshot: str,
-                             checkpoint: str, buckets: int = 64, max_files_per_trigger: int = 1,
+                             checkpoint: str, bucket_rows: int = 1_000_000, max_files_per_trigger: int = 1,
                              available_now: bool = True) -> DepartureUpdates:
     """Apply departure update files as a stream to the attendance snapshot at ``snapshot``."""
-    job = DepartureUpdates(spark, attendance, snapshot, buckets)
+    job = DepartureUpdates(spark, attendance, snapshot, bucket_rows)
     stream = (spark.readStream.schema(nullable(DEPARTURE_UPDATES))
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source))
     writer = stream.writeStream.foreachBatch(job.process).option("checkpointLocation", checkpoint)
