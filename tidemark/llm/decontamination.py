@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from .token_ids import spans
 from .words import SPACE_OR_MARK, slices, split_words, window_hash, word_sums
 
-_GRID = 4  # words between window starts
+_GRID = 4  # words between window starts; their votes together fit into 8 bits
 _RADIUS = 7
 _BLOCKS = 8
 #: Window lengths in grid steps; an item uses the longest that fits it at every offset.
@@ -29,8 +29,8 @@ _ITEMS_AT_ONCE = 20_000
 
 def _word_bits(words, hashes: np.ndarray) -> np.ndarray:
     """Each word's vote on the 64 bits; longer words, which are rarer, count more."""
-    weight = np.minimum(words.ends - words.starts, 12).astype(np.int32)
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1).astype(np.int32)
+    weight = np.minimum(words.ends - words.starts, 12).astype(np.int8)
+    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1).view(np.int8)
     return (2 * bits - 1) * weight[:, None]
 
 
@@ -95,7 +95,7 @@ def _search(shared, width: int, least: float):
             blocks = -(-sizes // _GRID)
             starts = spans(np.zeros(len(sizes), np.int64), blocks) * _GRID + np.repeat(words.offsets[:-1], blocks)
             ends = np.repeat(words.offsets[1:], blocks)
-            votes = np.add.reduceat(_word_bits(words, hashes), starts, axis=0)
+            votes = np.add.reduceat(_word_bits(words, hashes), starts, axis=0, dtype=np.int8)
             votes = np.concatenate([np.zeros((1, 64), np.int32), np.cumsum(votes, axis=0, dtype=np.int32)])
             best: dict[tuple[int, int], tuple[float, int]] = {}
             for step, own in benchmark.windows.items():
