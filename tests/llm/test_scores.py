@@ -47,6 +47,14 @@ def test_document_figures(spark):
     assert [tuple(r)[1:6] for r in rows] == [(7, 7, 0, 0, 6), (0, 0, 0, 0, 0), (6, 6, 2, 1, 6), (4, 4, 0, 0, 4)]
 
 
+def test_junk_on_a_good_host_is_rejected(spark):
+    prose = " ".join(f"word{i}" for i in range(60))
+    docs = [(i, f"{prose} {i}", "s") for i in range(20)]
+    docs += [(20, prose.replace("word", "#$%"), "s"), (21, "\n".join([*prose.split(), *["same"] * 40]), "s")]  # made-up junk
+    rows = judge_documents(spark.createDataFrame(docs, "doc_id long, text string, source string")).collect()
+    assert {r.doc_id for r in rows if not r.kept} == {20, 21} and not any(r.host_failed for r in rows)
+
+
 def test_longest_url_rule_wins(spark):
     urls = ["http://A.example.NET/en/1?x", "http://b.net/", "no url", None, "x://net?y"]
     host, path = url_host(F.col("u")), url_path(F.col("u"))
