@@ -7,7 +7,7 @@ from tidemark.llm import jobs
 from tidemark.llm.decontamination import benchmark_matches
 from tidemark.llm.host_rules import judge_documents
 from tidemark.llm.language_model import score_texts
-from tidemark.llm.url_filters import matching_rule, url_host, url_path
+from tidemark.llm.url_filters import host_reputation, judge_urls, matching_rule, url_host, url_path
 
 
 def accuracy(spark, scores, root, label):
@@ -62,3 +62,20 @@ def test_longest_url_rule_wins(spark):
     rows = spark.createDataFrame([(u,) for u in urls], "u string").select(host, path, rule, verdict).collect()
     assert [tuple(r) for r in rows] == [("a.example.net", "/en/1", "example.net/en/", "allow"), ("b.net", "/", "net/", "block"),
                                         ("", "", None, None), ("", "", None, None), ("net", "", None, None)]
+
+
+def test_hosts_of_worthless_pages_are_blocked(spark):
+    table, prose = "<td>one | two | three |</td>" * 9, "<p>plain words about the sea</p>" * 9
+    stuffed = "<p>casino poker slots jackpot</p>" * 9  # made-up spam
+    hosts = {"good.example.com": [prose] * 40, "tables.example.com": [table] * 40, "best-casino.example.com": [prose] * 12,
+             "new.example.com": [stuffed] * 12, "mixed.example.com": [prose] * 39 + [stuffed], "more.example.org": [prose] * 200}
+    pages = [(f"http://{host}/{i}", html) for host, own in hosts.items() for i, html in enumerate(own)]
+    rows = judge_urls(spark.createDataFrame(pages, "url string, html string").withColumn("page_id", F.lit(1)), ()).collect()
+    assert {r.host for r in rows if r.verdict == "block"} == {"best-casino.example.com", "new.example.com"}
+
+
+def test_host_far_above_the_usual_rate_is_blocked(spark):
+    failures = {"often": 30, **{f"host{i}": 1 for i in range(20)}}
+    rows = [(f"{host}.example.com", i < n) for host, n in failures.items() for i in range(100)]
+    found = host_reputation(spark.createDataFrame(rows, "host string, failed boolean")).where("blocked").collect()
+    assert [r.host for r in found] == ["often.example.com"]

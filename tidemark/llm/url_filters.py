@@ -2,7 +2,7 @@
 
 The reputation of a host comes from the outcomes of its pages. Its prior is the rate of its registered
 domain, whose prior is that of its suffix, so new hosts start where their relatives stand. A host is
-blocked when even the lower bound of its failure rate is above the limit.
+blocked when even the lower bound of its failure rate is far above the usual rate, or above one half.
 """
 
 from __future__ import annotations
@@ -17,6 +17,9 @@ from .store import stored
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
+#: Words of trades that fill the web with worthless pages: gambling, pills, adult content, advertising.
+_TRADES = (r"(?i)(?<![a-z])(?:casinos?|poker|jackpots?|betting|bets|slots|pills|viagra|cialis|porno?|xxx|adult|escorts?"
+           r"|spam|ads|adserver|payday|warez)(?![a-z])")
 
 
 def url_host(url: Column) -> Column:
@@ -42,10 +45,11 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     return rule, verdict
 
 
-def host_reputation(outcomes: DataFrame, limit: float = 0.5, bound: float = 2.0) -> DataFrame:
+def host_reputation(outcomes: DataFrame, times: float = 2.0, bound: float = 2.0) -> DataFrame:
     """``host, rate, lowest, blocked`` of every host in ``outcomes`` (``host, failed`` boolean, null: unknown).
 
-    ``lowest`` lies ``bound`` standard deviations below the shrunk rate. Unknown outcomes count for nothing.
+    ``lowest`` lies ``bound`` standard deviations below the shrunk rate. A host is blocked where that is more
+    than ``times`` the rate of all pages, or more than one half. Unknown outcomes count for nothing.
     """
     counts = outcomes.groupBy("host").agg(F.count("failed").alias("n"), F.coalesce(F.sum(F.col("failed").cast("long")), F.lit(0)).alias("failed"))
     hosts = stored(counts.withColumn("domain", F.substring_index("host", ".", -2)).withColumn("suffix", F.substring_index("host", ".", -1)))
@@ -60,23 +64,28 @@ def host_reputation(outcomes: DataFrame, limit: float = 0.5, bound: float = 2.0)
     domains = domains.join(suffixes, "suffix").select("domain", shrunk(domains, F.col("prior"))[0].alias("prior"))
     rate, deviation = shrunk(hosts, F.col("prior"))
     return (hosts.join(domains, "domain").select("host", rate.alias("rate"), (rate - bound * deviation).alias("lowest"))
-            .withColumn("blocked", F.col("lowest") > limit))
+            .withColumn("blocked", F.col("lowest") > min(0.5, times * float(total or 0))))
 
 
-def junk_share(html: Column) -> Column:
-    """Share of a page's visible characters that are symbols no prose needs many of."""
-    text = F.regexp_replace(html, r"(?s)<(script|style)\b.*?</\1>|<[^>]*>|&\w+;", "")
-    return (F.length(text) - F.length(F.translate(text, "#*$%|!", ""))) / F.nullif(F.length(text), F.lit(0))
+def page_failed(url: Column, html: Column, junk: float = 0.05) -> Column:
+    """Whether a page is worthless; null where it has no text and its url says nothing.
+
+    It is when its url names one of the trades, when its text names them three times and at least once in 200
+    characters, or when more than ``junk`` of the text is symbols. Bars don't count, as tables are full of them.
+    """
+    text = F.regexp_replace(html, r"(?s)<(script|style)\b.*?</\1>|<[^>]*>|&\w+;", " ")
+    size, named = F.nullif(F.length(text), F.lit(0)), F.regexp_count(text, F.lit(_TRADES))
+    symbols = F.length(text) - F.length(F.translate(text, "#*$%!", ""))
+    return F.coalesce(url.rlike(_TRADES), F.lit(False)) | ((named >= 3) & (200 * named >= size)) | (symbols > junk * size)
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], junk: float = 0.05) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
     """``page_id, host, path, rule, verdict`` of every page; ``verdict`` is ``allow`` or ``block``.
 
-    A page has failed when more than ``junk`` of its text is symbols; pages without text are unknown.
-    Null urls have an empty host, which gets a reputation like any other. Repeated rows are all returned.
+    Outcomes are those of ``page_failed``. Null urls have an empty host, which gets a reputation like any other. Repeated rows are all returned.
     """
     host, path = url_host(F.col("url")), url_path(F.col("url"))
-    seen = stored(pages.select("page_id", host.alias("host"), path.alias("path"), (junk_share(F.col("html")) > junk).alias("failed")))
+    seen = stored(pages.select("page_id", host.alias("host"), path.alias("path"), page_failed(F.concat(host, path), F.col("html")).alias("failed")))
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
     return (seen.join(host_reputation(seen.select("host", "failed")).select("host", "blocked"), "host", "left")
             .select("page_id", "host", "path", rule.alias("rule"),
