@@ -41,6 +41,20 @@ def test_benchmark_items_are_found_with_small_changes(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(0, 9), (4, 9)}
 
 
+def test_every_similar_passage_is_found(spark):
+    """Each inner word of an item is exchanged in turn, at different places of a document."""
+    item = [f"{'long' * (i % 4)}word{i}" for i in range(48)]
+    docs = []
+    for i in range(5, 43):
+        for before in range(4):
+            passage = [*item[:i], f"somethingelse{i}{before}", *item[i + 1:]]
+            docs.append((len(docs), " ".join([*["before"] * before, *passage, *(f"after{j}" for j in range(30))])))
+    found = benchmark_matches(spark.createDataFrame(docs, "doc_id long, text string"),
+                              spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.start) for r in found} == {(d, d % 4) for d, _ in docs}
+    assert all(math.isclose(r.similarity, 39 / 49) for r in found)  # 5 of 44 shingles differ
+
+
 def test_document_figures(spark):
     docs = [(0, "a b c x a b c", "s"), (1, None, None), (2, "l # 1\nl # 1\n \n \n", "s"), (3, "a a a a", "s")]
     rows = judge_documents(spark.createDataFrame(docs, "doc_id long, text string, source string")).orderBy("doc_id").collect()

@@ -1,14 +1,15 @@
 """Find benchmark items inside documents, copied word for word or with small changes.
 
-Every document is read in windows about as long as the items. A window's SimHash has 64 bits, and so have
-the item's own windows at each offset of the reading grid. Two fingerprints that differ in at most seven
-bits agree in at least one of eight blocks, so looking each block up in a table finds all of them.
-Candidates are then compared with the item shingle by shingle, rare shingles weighing more.
+A passage and an item are compared by their shingles, rare ones weighing more. Of every item, just enough
+shingles are looked up in the documents that a passage without any of them cannot be similar enough. So each
+similar passage is found, whatever was changed in it. Around these places, all passages as long as the item
+are compared with it.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterable
 from itertools import batched
 
 import numpy as np
@@ -19,98 +20,102 @@ from pyspark.sql import functions as F
 from .token_ids import spans
 from .words import SPACE_OR_MARK, slices, split_words, window_hash, word_sums
 
-_GRID = 4  # words between window starts; their votes together fit into 8 bits
-_RADIUS = 7
-_BLOCKS = 8
-#: Window lengths in grid steps; an item uses the longest that fits it at every offset.
-_STEPS = (1, 2, 3, 4, 6, 8, 12, 16, 24, 32, 48, 64)
+_LEAST_WORDS = 7
 _ITEMS_AT_ONCE = 20_000
 
 
-def _word_bits(words, hashes: np.ndarray) -> np.ndarray:
-    """Each word's vote on the 64 bits; longer words, which are rarer, count more."""
-    weight = np.minimum(words.ends - words.starts, 12).astype(np.int8)
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1).view(np.int8)
-    return (2 * bits - 1) * weight[:, None]
-
-
-def _fingerprints(votes: np.ndarray) -> np.ndarray:
-    return np.packbits(votes > 0, axis=1).view(np.uint64).ravel()
+def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all runs of ``width`` words, where each text's begin, and how many words each text has."""
+    words = split_words(texts, lower=True, breaks=SPACE_OR_MARK)
+    sizes = np.diff(words.offsets)
+    counts = np.maximum(sizes - width + 1, 0)
+    at = spans(words.offsets[:-1], counts)
+    return window_hash(word_sums(words.hashes()), at, at + width), np.concatenate([[0], np.cumsum(counts)]), sizes
 
 
 class _Benchmark:
-    """Fingerprints of the items' windows by window length, and the items' weighted shingles."""
-
-    def __init__(self, items: list[tuple[int, str]], width: int):
-        words = split_words(pa.array([t for _, t in items], pa.large_string()), lower=True, breaks=SPACE_OR_MARK)
-        hashes = words.hashes()
-        sums = word_sums(hashes)
-        votes = np.concatenate([np.zeros((1, 64), np.int32), np.cumsum(_word_bits(words, hashes), axis=0, dtype=np.int32)])
-        self.ids, self.sizes, self.shingles = [i for i, _ in items], np.diff(words.offsets), []
-        found: dict[int, list[tuple[np.ndarray, int, int]]] = {}
-        for i, (a, n) in enumerate(zip(words.offsets, self.sizes)):
-            at = np.arange(a, a + max(0, n - width + 1))
-            self.shingles.append(set(window_hash(sums, at, at + width).tolist()))
-            fits = [s for s in _STEPS if s * _GRID + _GRID - 1 <= n]
-            if fits and n >= width:
-                length = fits[-1] * _GRID
-                found.setdefault(fits[-1], []).extend((votes[a + o + length] - votes[a + o], i, o) for o in range(_GRID))
-        self.windows = {}
-        for step, rows in found.items():
-            prints = _fingerprints(np.stack([r[0] for r in rows]))
-            tables = []
-            for block in range(_BLOCKS):
-                value = prints >> np.uint64(8 * block) & np.uint64(255)
-                order = np.argsort(value, kind="stable")
-                tables.append((order, np.searchsorted(value[order], np.arange(257, dtype=np.uint64))))
-            self.windows[step] = prints, np.array([r[1:] for r in rows]), tables
+    """The items' weighted shingles, and a sorted table of those that are looked up."""
+
+    def __init__(self, items: list[tuple[int, str]], width: int, least: float):
+        hashes, bounds, sizes = _shingles(pa.array([t for _, t in items], pa.large_string()), width)
+        self.ids, self.lengths, self.least = [i for i, _ in items], np.diff(bounds), least
+        self.shingles: list[dict[int, list[int]]] = [{} for _ in items]  # with their places in the item
+        for own, a, b in zip(self.shingles, bounds, bounds[1:]):
+            for place, s in enumerate(hashes[a:b].tolist()):
+                own.setdefault(s, []).append(place)
         seen = Counter(s for own in self.shingles for s in own)
         self.weight = {s: np.log(1 + len(items) / n) for s, n in seen.items()}
         self.rare = np.log(1 + len(items))
-
-
-def _search(shared, width: int, least: float):
-    def near(prints: np.ndarray, own) -> tuple[np.ndarray, np.ndarray]:
-        """Window and item-window numbers of all fingerprints within the radius."""
-        items, _, tables = own
-        pairs = []
-        for block, (order, starts) in enumerate(tables):
-            value = (prints >> np.uint64(8 * block) & np.uint64(255)).astype(np.int64)
-            counts = starts[value + 1] - starts[value]
-            for part in np.array_split(np.arange(len(prints)), len(prints) * len(items) // 50_000_000 + 1):
-                window = np.repeat(part, counts[part])
-                item = order[spans(starts[value[part]], counts[part])]
-                close = np.bitwise_count(prints[window] ^ items[item]) <= _RADIUS
-                pairs.append((window[close], item[close]))
-        return tuple(np.concatenate(x) for x in zip(*pairs))
-
+        keys = []
+        for i in np.flatnonzero(sizes >= _LEAST_WORDS).tolist():
+            spare = (1 - least) * self.weigh(self.shingles[i]) + 1e-9  # what a similar passage may lack
+            for s in sorted(self.shingles[i], key=lambda s: (-self.weight[s], s)):
+                keys.append((s, i))
+                spare -= self.weight[s]
+                if spare < 0:
+                    break
+        keys.sort()
+        self.keys, self.items = np.array([s for s, _ in keys], np.uint64), np.array([i for _, i in keys], np.int64)
+
+    def weigh(self, some: Iterable[int]) -> float:
+        return sum(self.weight.get(s, self.rare) for s in some)
+
+    def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places in ``hashes`` that hold a key, and the item of each; a place comes once per item."""
+        first = np.searchsorted(self.keys, hashes)
+        place = np.flatnonzero(self.keys[np.minimum(first, len(self.keys) - 1)] == hashes)
+        counts = np.searchsorted(self.keys, hashes[place], "right") - first[place]
+        return np.repeat(place, counts), self.items[spans(first[place], counts)]
+
+    def best_place(self, there: list[int], i: int, opens: bool, closes: bool) -> tuple[float, int]:
+        """Similarity of item ``i`` to the most similar run of its length in ``there``, and where that begins.
+
+        Where the text itself ``opens`` or ``closes``, it may cut the item short, if what is left lies where it should.
+        """
+        mine, length = self.shingles[i], int(self.lengths[i])
+        whole = self.weigh(mine)
+        if self.weigh(mine.keys() & there) < self.least * whole - 1e-9:
+            return 0.0, 0
+        aligned = {at - place for at, s in enumerate(there) for place in mine.get(s, ())}
+        inside: Counter[int] = Counter()
+        shared = other = top = 0.0
+        best = 0, 0
+        for end in range(1, len(there) + (length if closes else 1)):
+            for at, step in ((end - 1, 1), (end - 1 - length, -1)):
+                if 0 <= at < len(there):
+                    s = there[at]
+                    inside[s] += step
+                    if inside[s] == (step > 0):  # it came in for the first time or went out for good
+                        weight = step * self.weight.get(s, self.rare)
+                        shared, other = (shared + weight, other) if s in mine else (shared, other + weight)
+            fits = length <= end <= len(there) or end - length in aligned and (opens or end >= length)
+            if fits and shared / (whole + other) > top + 1e-9:
+                top, best = shared / (whole + other), (max(0, end - length), end)
+        found = set(there[best[0]:best[1]])
+        return self.weigh(found & mine.keys()) / self.weigh(found | mine.keys()), best[0]
+
+
+def _search(shared, width: int):
     def run(batches):
         benchmark = shared.value
-        for batch in slices(batches, most=1 << 20):
-            words = split_words(batch.column("text"), lower=True, breaks=SPACE_OR_MARK)
-            hashes = words.hashes()
-            if not len(hashes):
+        for batch in slices(batches) if len(benchmark.keys) else ():
+            hashes, bounds, _ = _shingles(batch.column("text"), width)
+            place, item = benchmark.look_up(hashes)
+            if not len(place):
                 continue
-            sums, sizes = word_sums(hashes), np.diff(words.offsets)
-            blocks = -(-sizes // _GRID)
-            starts = spans(np.zeros(len(sizes), np.int64), blocks) * _GRID + np.repeat(words.offsets[:-1], blocks)
-            ends = np.repeat(words.offsets[1:], blocks)
-            votes = np.add.reduceat(_word_bits(words, hashes), starts, axis=0, dtype=np.int8)
-            votes = np.concatenate([np.zeros((1, 64), np.int32), np.cumsum(votes, axis=0, dtype=np.int32)])
+            text = np.searchsorted(bounds, place, "right") - 1
+            order = np.lexsort((place, item, text))
+            place, item, text = place[order], item[order], text[order]
+            length = benchmark.lengths[item]
+            apart = (np.diff(text) != 0) | (np.diff(item) != 0) | (np.diff(place) >= 2 * length[1:])
+            first, last = np.concatenate([[True], apart]), np.concatenate([apart, [True]])
             best: dict[tuple[int, int], tuple[float, int]] = {}
-            for step, own in benchmark.windows.items():
-                whole = np.flatnonzero(starts + step * _GRID <= ends)
-                window, item = near(_fingerprints(votes[whole + step] - votes[whole]), own)
-                for at, (i, offset) in zip(starts[whole[window]].tolist(), own[1][item].tolist()):
-                    text = int(np.searchsorted(words.offsets, at, "right")) - 1
-                    first = max(int(words.offsets[text]), at - offset)
-                    last = min(int(words.offsets[text + 1]), at - offset + int(benchmark.sizes[i]))
-                    places = np.arange(first, last - width + 1)
-                    there, mine = set(window_hash(sums, places, places + width).tolist()), benchmark.shingles[i]
-                    weigh = lambda some: sum(benchmark.weight.get(s, benchmark.rare) for s in some)
-                    alike = weigh(there & mine) / weigh(there | mine)
-                    if alike >= least and alike > best.get((text, i), (0, 0))[0]:
-                        best[text, i] = alike, first - int(words.offsets[text])
+            for t, i, a, b, n in zip(*(x.tolist() for x in (text[first], item[first], place[first], place[last], length[first]))):
+                opens, closes = int(bounds[t]), int(bounds[t + 1])
+                a, b = max(opens, a - n + 1), min(closes, b + n)
+                alike, start = benchmark.best_place(hashes[a:b].tolist(), i, a == opens, b == closes)
+                if alike >= benchmark.least and alike > best.get((t, i), (0, 0))[0]:
+                    best[t, i] = alike, a + start - opens
             if best:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(pa.array([t for t, _ in best])), pa.array([benchmark.ids[i] for _, i in best], pa.int64()),
@@ -130,8 +135,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, width: int = 5, lea
     items = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("long"), F.col("text").cast("string"))
     found = None
     for block in batched(items.toLocalIterator(), _ITEMS_AT_ONCE):
-        shared = docs.sparkSession.sparkContext.broadcast(_Benchmark([tuple(r) for r in block], width))
-        part = texts.mapInArrow(_search(shared, width, least), "doc_id long, item_id long, similarity double, start long")
+        shared = docs.sparkSession.sparkContext.broadcast(_Benchmark([tuple(r) for r in block], width, least))
+        part = texts.mapInArrow(_search(shared, width), "doc_id long, item_id long, similarity double, start long")
         found = part if found is None else found.unionByName(part)
     if found is None:
         return docs.sparkSession.createDataFrame([], "doc_id long, item_id long, similarity double, start long")
