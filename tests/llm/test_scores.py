@@ -32,6 +32,15 @@ def test_base_score_counts_tokens(spark):
         assert (r.n_tokens, r.n_known) == (len(words[r.doc_id]), sum(counts[w] > 0 for w in words[r.doc_id]))
 
 
+def test_words_of_one_ending_are_told_apart(spark):
+    common = " ".join(f"common{i}" for i in range(90))
+    texts = [common, "redab goes bluab stays"] * 3000 + [common] * 1000
+    asked = ["redab goes bluab stays", "bluab goes redab stays"]
+    docs = spark.createDataFrame([(i, t, i < 2) for i, t in enumerate(asked + texts)], "doc_id long, text string, h boolean")
+    usual, exchanged = score_texts(docs.coalesce(1), F.col("h")).where("held_out").orderBy("doc_id").collect()
+    assert math.isclose(usual.base_score, exchanged.base_score) and usual.score > exchanged.score + 0.5
+
+
 def test_benchmark_items_are_found_with_small_changes(spark):
     item = " ".join(f"word{i}" for i in range(40))
     filler = " ".join(f"other{i % 37}{i % 11}" for i in range(120))

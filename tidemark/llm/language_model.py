@@ -1,13 +1,13 @@
 """Log-probabilities of whole texts under a log-bilinear neural language model.
 
-The most frequent words are classes of their own; all others share classes by their ending, which says
-much about language and part of speech. The model predicts a word's class from the two before it: the
-inner product of a context vector and the class's vector. It is trained by noise-contrastive estimation
-on the class sequences of the whole corpus, counted by Spark, with the expectation over the noise taken
-exactly. Within its class, a word has its smoothed share of the corpus.
-
-Counts of all words stay distributed. Tasks know those of a fixed number of frequent words; the rest of
-a text's words are joined with the counts.
+Every word above a count threshold has vectors of its own, so the vocabulary grows with the corpus. Rarer
+words share those of their ending, which says much about language and part of speech; within its ending, such
+a word has its smoothed share of the corpus. The model predicts a word from the two before it: the inner
+product of a context vector and the word's vector, plus a bias. It is trained by noise-contrastive estimation.
+Tasks each learn from their part of the corpus, and the mean of what they learned about a word is kept.
+
+Counts of all words stay distributed. Tasks know those of the frequent words; the rest of a text's words are
+joined with the counts.
 """
 
 from __future__ import annotations
@@ -19,24 +19,28 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .fitting import minimize
 from .store import stored
 from .words import slices, split_words
 
-_CLASSES, _OWN = 128, 80  # classes in all; class 0 is the end of a text, those below _OWN are single words
+_ENDINGS = 48  # ids 1 to 48 are endings and 0 is the end of a text; words with vectors of their own follow
+_LEAST_COUNT = 50  # of words with vectors of their own
+_SIZE = 16  # of the vectors; the last number is a word's bias
+_NOISE = 25  # noise words for each real one
+_FREQUENT, _DRAWN = 64, 64  # sums over all words take the most frequent one by one; drawn ones stand for the rest
+_SUMMED = 256  # drawn words when scores are normalised
 _END = 1  # stands for the end of a text among word hashes
 _SMOOTH = 0.1
-_HEAD = 300_000  # frequent words whose counts every task holds
-_BLOCKS = 16
+_HEAD = 300_000  # frequent words whose counts every task holds, at least
+_BLOCKS = 64
 _WORDS_HELD = 2_000_000
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes and ending classes of the texts, the end included, and where each text begins."""
+    """Word hashes and endings of the texts, the end included, and where each text begins."""
     words = split_words(texts, lower=True)
     last = words.data[words.ends - 1].astype(np.int64)
     before = np.where(words.ends - words.starts > 1, words.data[np.maximum(words.ends - 2, 0)], 0)
-    ending = _OWN + (last * 31 + before * 7) % (_CLASSES - _OWN)
+    ending = 1 + (last * 31 + before * 7) % _ENDINGS
     at = words.offsets[1:]
     return (np.insert(words.hashes().view(np.int64), at, _END), np.insert(ending, at, 0),
             words.offsets + np.arange(len(words.offsets)))
@@ -49,7 +53,7 @@ def _lookup(keys: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _sum_words(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
-    """Each word once, with its ending class and the sum of its counts."""
+    """Each word once, with its ending and the sum of its counts."""
     word, ending, n = (np.concatenate(x) for x in zip(*parts))
     order = np.argsort(word)
     word = word[order]
@@ -74,86 +78,151 @@ def _count_words(batches):
         yield rows(held)
 
 
-def _class_of(hashes: np.ndarray, ending: np.ndarray, own: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+def _ids_of(hashes: np.ndarray, ending: np.ndarray, own: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     at, there = _lookup(hashes, own[0])
     return np.where(there, own[1][at], ending)
 
 
-def _contexts(classes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Code of the two classes before each token; the end of a text stands before its start."""
-    one, two = np.roll(classes, 1), np.roll(classes, 2)
+def _contexts(ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids one and two before each token; the end of a text stands before its start."""
+    one, two = np.roll(ids, 1), np.roll(ids, 2)
     one[offsets[:-1]] = two[offsets[:-1]] = 0
     two[np.minimum(offsets[:-1] + 1, offsets[1:] - 1)] = 0
-    return two * _CLASSES + one
+    return one, two
 
 
-def _count_contexts(own):
+def _hidden(vectors: np.ndarray, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    hidden = vectors[1][one] + vectors[2][two]
+    hidden[:, -1] = 1
+    return hidden
+
+
+def _climb(vectors: np.ndarray, squares: np.ndarray, ids: np.ndarray, gradient: np.ndarray, rate: float) -> None:
+    """Add each id's summed gradient to its vector, in steps that shrink as its gradients add up."""
+    order = np.argsort(ids)
+    ids = ids[order]
+    first = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]))
+    ids, gradient = ids[first], np.add.reduceat(gradient[order], first)
+    squares[ids] += (gradient * gradient).mean(1)
+    vectors[ids] += rate * gradient / np.sqrt(squares[ids] + 1e-6)[:, None]
+
+
+def start_vectors(share: np.ndarray) -> np.ndarray:
+    """Vectors as predicted words, as last words and as those before them, which at first predict ``share``."""
+    vectors = np.random.default_rng(7).normal(0, 0.1, (3, len(share), _SIZE)).astype(np.float32)
+    vectors[0] = 0
+    vectors[0, :, -1] = np.log(share)
+    return vectors
+
+
+def learn(vectors: np.ndarray, squares: np.ndarray, share: np.ndarray, one: np.ndarray, two: np.ndarray, word: np.ndarray,
+          some: tuple[np.ndarray, np.ndarray], rate: float = 0.1) -> None:
+    """One step of noise-contrastive estimation on tokens ``word`` after ``one`` and ``two``.
+
+    ``some`` words, each with the share of the noise that it stands for, serve all tokens.
+    """
+    noise, mass = some
+    hidden, target, other = _hidden(vectors, one, two), vectors[0][word], vectors[0][noise]
+    offset = np.log(_NOISE * share)
+    real = 1 / (1 + np.exp(np.einsum("ij,ij->i", hidden, target) - offset[word]))[:, None]  # how far from sure that it is data
+    false = -_NOISE * mass / (1 + np.exp(offset[noise] - hidden @ other.T))
+    back = real * target + false @ other
+    back[:, -1] = 0
+    _climb(vectors[0], squares[0], np.concatenate([word, noise]), np.concatenate([real * hidden, false.T @ hidden]), rate)
+    _climb(vectors[1], squares[1], one, back, rate)
+    _climb(vectors[2], squares[2], two, back, rate)
+
+
+def stand_ins(share: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The frequent words, and those at ``places`` (0 to 1) among the rest, with the shares they stand for."""
+    frequent = np.argsort(-share, kind="stable")[:_FREQUENT]
+    rest = share.astype(np.float64)
+    rest[frequent] = 0
+    sums = np.cumsum(rest)
+    if sums[-1] == 0:
+        return frequent, share[frequent]
+    drawn = np.searchsorted(sums, places * sums[-1], "right")
+    return np.concatenate([frequent, drawn]), np.concatenate([share[frequent], np.full(len(drawn), sums[-1] / len(drawn))]).astype(np.float32)
+
+
+def _train(shared, step: int = 1024):
     def run(batches):
-        total = np.zeros(_CLASSES ** 3, np.int64)
+        own, share = shared.value
+        start = start_vectors(share)
+        vectors, squares = start.copy(), np.zeros(start.shape[:2], np.float32)
+        seen, random = np.zeros(len(share), np.int64), np.random.default_rng(7)
         for batch in slices(batches):
             hashes, ending, offsets = _tokens(batch.column("text"))
-            classes = _class_of(hashes, ending, own.value)
-            total += np.bincount(_contexts(classes, offsets) * _CLASSES + classes, minlength=len(total))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(range(_BLOCKS)), pa.array([x.tobytes() for x in np.split(total, _BLOCKS)], pa.binary())], ["block", "counts"])
+            ids = _ids_of(hashes, ending, own)
+            one, two = _contexts(ids, offsets)
+            seen += np.bincount(ids, minlength=len(seen))
+            parts = np.array_split(random.permutation(len(ids)), -(-len(ids) // step))
+            words, mass = stand_ins(share, random.random(_DRAWN * len(parts)))
+            often = min(_FREQUENT, len(share))
+            for part, drawn in zip(parts, words[often:].reshape(len(parts), -1)):
+                some = np.concatenate([words[:often], drawn]), np.concatenate([mass[:often], mass[often:][:len(drawn)] * len(parts)])
+                learn(vectors, squares, share, one[part], two[part], ids[part], some)
+        if seen.any():
+            change = np.array_split((vectors - start).astype(np.float16), _BLOCKS, axis=1)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(range(_BLOCKS)), pa.array([x.tobytes() for x in change], pa.binary()),
+                 pa.array([x.tobytes() for x in np.array_split(seen, _BLOCKS)], pa.binary())], ["block", "change", "seen"])
     return run
 
 
-def _add_blocks(batches):
-    total: dict[int, np.ndarray] = {}
+def _mean_change(batches):
+    """Mean of the tasks' changes, by how often each task saw a word."""
+    total: dict[int, list[np.ndarray]] = {}
     for batch in batches:
-        for block, counts in zip(batch.column("block").to_pylist(), batch.column("counts")):
-            total[block] = total.get(block, 0) + np.frombuffer(counts.as_buffer(), np.int64)
+        for block, change, seen in zip(*(batch.column(c).to_pylist() for c in ("block", "change", "seen"))):
+            seen = np.frombuffer(seen, np.int64)
+            change = np.frombuffer(change, np.float16).reshape(3, len(seen), _SIZE) * seen[:, None].astype(np.float32)
+            had = total.setdefault(block, [np.zeros_like(change), np.zeros_like(seen)])
+            had[0] += change
+            had[1] += seen
     if total:
-        yield pa.RecordBatch.from_arrays([pa.array(list(total)), pa.array([x.tobytes() for x in total.values()], pa.binary())], ["block", "counts"])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(total)), pa.array([(c / np.maximum(n, 1)[:, None]).astype(np.float32).tobytes() for c, n in total.values()], pa.binary())],
+            ["block", "change"])
 
 
-def fit_classes(counts: np.ndarray, size: int = 24, noise: float = 25, steps: int = 150) -> np.ndarray:
-    """Normalised log10-probabilities of each class (columns) after each pair of classes (rows).
+def _log_sums(hidden: np.ndarray, some: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Logarithm of the summed exponential scores of all words, from ``some`` words' vectors and log-weights."""
+    return np.log(np.exp(hidden @ some[0].T + some[1]).sum(1))
 
-    ``counts`` has the same shape. Scores are context vector times class vector plus a bias.
-    """
-    k = counts.shape[1]
-    counts = counts.astype(np.float32) / max(1, counts.sum())
-    share = (counts.sum(0) + 1e-6) / (counts.sum() + k * 1e-6)
-    offset, context = np.log(noise * share), counts.sum(1, keepdims=True)
-    cuts = np.cumsum([0, k * size, k * size, k * size, k])
-    start = np.random.default_rng(7).normal(0, 0.1, cuts[-1])
-    start[cuts[3]:] = np.log(share)
-
-    def parts(w):
-        two, one, target = (w[a:b].reshape(k, size).astype(np.float32) for a, b in zip(cuts, cuts[1:4]))
-        hidden = (two[:, None] + one[None]).reshape(k * k, size)
-        return hidden, target, hidden @ target.T + w[cuts[3]:].astype(np.float32)
-
-    def gradient(w):
-        hidden, target, score = parts(w)
-        real = 1 / (1 + np.exp(offset - score))  # probability that a word is data, not noise
-        error = noise * context * share * real - counts * (1 - real)
-        back = (error @ target).reshape(k, k, size)
-        return np.concatenate([back.sum(1).ravel(), back.sum(0).ravel(), (error.T @ hidden).ravel(), error.sum(0)]) * k
-
-    score = parts(minimize(gradient, start, steps, 0.1))[2]
-    score -= score.max(1, keepdims=True)
-    return (score - np.log(np.exp(score).sum(1, keepdims=True))) / np.float32(np.log(10))
+
+def _some_words(vectors: np.ndarray, share: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    words, mass = stand_ins(share, (np.arange(_SUMMED) + 0.5) / _SUMMED)
+    return vectors[0][words], np.log(mass / share[words])
 
 
 @dataclass
 class _Scorer:
     own: tuple[np.ndarray, np.ndarray]
     head: tuple[np.ndarray, np.ndarray]
-    class_total: np.ndarray  # log10 of each shared class's smoothed size
-    table: np.ndarray
+    ending_total: np.ndarray  # log10 of each ending's smoothed size
+    vectors: np.ndarray
+    some: tuple[np.ndarray, np.ndarray]
+
+    def model(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Log10-probability of each id after the two before it."""
+        one, two = _contexts(ids, offsets)
+        out = np.empty(len(ids))
+        for a in range(0, len(ids), 8192):
+            part = slice(a, a + 8192)
+            hidden = _hidden(self.vectors, one[part], two[part])
+            out[part] = np.einsum("ij,ij->i", hidden, self.vectors[0][ids[part]]) - _log_sums(hidden, self.some)
+        return out / np.log(10)
 
     def __call__(self, batches):
         for batch in slices(batches):
             hashes, ending, offsets = _tokens(batch.column("text"))
-            classes = _class_of(hashes, ending, self.own)
+            ids = _ids_of(hashes, ending, self.own)
             add = lambda values: np.add.reduceat(values, offsets[:-1])
             at, there = _lookup(hashes, self.head[0])
             logs = np.where(there, np.log10(self.head[1][at] + _SMOOTH), 0)
-            shared = classes >= _OWN
-            model = self.table[_contexts(classes, offsets), classes] - np.where(shared, self.class_total[classes], 0)
+            shared = (ids > 0) & (ids <= _ENDINGS)
+            model = self.model(ids, offsets) - np.where(shared, self.ending_total[np.where(shared, ids, 0)], 0)
             rare = np.concatenate([[0], np.cumsum(~there)])[offsets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("held_out"), pa.array(np.diff(offsets)), pa.array(add(there.astype(np.int64))),
@@ -174,24 +243,30 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), held_out.alias("held_out"))
     seen = texts.where("NOT held_out").select("text")
     counts = stored(seen.mapInArrow(_count_words, "word long, ending int, n long").groupBy("word", "ending").agg(F.sum("n").alias("n")))
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("words")).first()
-    head = counts.orderBy(F.desc("n"), "word").limit(_HEAD).toPandas()
-    rest = head[head["word"] != _END]["word"].to_numpy(np.int64)[:_OWN - 1]
-    own = np.append(rest, _END), np.append(np.arange(1, len(rest) + 1), 0)
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("words"),
+                       F.count_if(F.col("n") >= _LEAST_COUNT).alias("own")).first()
+    head = counts.orderBy(F.desc("n"), "word").limit(max(_HEAD, total.own + 1)).toPandas()
+    rest = head[(head["word"] != _END) & (head["n"] >= _LEAST_COUNT)]
+    own = np.append(rest["word"].to_numpy(np.int64), _END), np.append(np.arange(len(rest)) + _ENDINGS + 1, 0)
     order = np.argsort(own[0])
     own = own[0][order], own[1][order]
-    shared = counts.where(~F.col("word").isin(own[0].tolist())).groupBy("ending").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).toPandas()
-    size = np.full(_CLASSES, _SMOOTH)
+    shared = (counts.where((F.col("n") < _LEAST_COUNT) & (F.col("word") != _END)).groupBy("ending")
+              .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).toPandas())
+    size = np.full(_ENDINGS + 1, _SMOOTH)
     size[shared["ending"]] += shared["n"] + _SMOOTH * shared["words"]
+    size[0] = max(_SMOOTH, head.loc[head["word"] == _END, "n"].sum())
+    share = np.concatenate([size, rest["n"]])
+    share = (share / share.sum()).astype(np.float32)
 
-    grams = np.zeros((_BLOCKS, _CLASSES ** 3 // _BLOCKS), np.int64)
-    blocks = seen.mapInArrow(_count_contexts(spark.sparkContext.broadcast(own)), "block long, counts binary")
-    for block, found in blocks.repartition("block").mapInArrow(_add_blocks, "block long, counts binary").toLocalIterator():
-        grams[block] = np.frombuffer(found, np.int64)  # as many numbers whatever the input
-    table = fit_classes(grams.reshape(-1, _CLASSES))
+    vectors = start_vectors(share)
+    places = np.array_split(np.arange(len(share)), _BLOCKS)
+    learned = seen.mapInArrow(_train(spark.sparkContext.broadcast((own, share))), "block long, change binary, seen binary")
+    for block, change in learned.repartition("block").mapInArrow(_mean_change, "block long, change binary").toLocalIterator():
+        vectors[:, places[block]] += np.frombuffer(change, np.float32).reshape(3, -1, _SIZE)
 
     head = head.sort_values("word") if len(head) else head.reindex([0]).fillna(0)
-    scorer = _Scorer(own, (head["word"].to_numpy(np.int64), head["n"].to_numpy(np.int64)), np.log10(size), table)
+    scorer = _Scorer(own, (head["word"].to_numpy(np.int64), head["n"].to_numpy(np.int64)), np.log10(size),
+                     vectors, _some_words(vectors, share))
     shared_scorer = spark.sparkContext.broadcast(scorer)
     scored = stored(texts.mapInArrow(
         lambda batches: shared_scorer.value(batches),
