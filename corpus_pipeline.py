@@ -15,7 +15,10 @@ from tidemark.llm.substring_dedup import remove_repeated_passages
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that fail the quality rules or come from a host that mostly does."""
+    """Drop documents that fail the quality rules or come from a host that mostly does.
+
+    Documents without an id are dropped too, as the stages follow each document by its id.
+    """
     return docs.join(judge_documents(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
 
 

@@ -3,6 +3,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tidemark.llm import jobs
 from tidemark.llm.decontamination import benchmark_matches
 from tidemark.llm.host_rules import judge_documents
@@ -78,6 +79,12 @@ def test_junk_on_a_good_host_is_rejected(spark):
     assert {r.doc_id for r in rows if not r.kept} == {20, 21} and not any(r.host_failed for r in rows)
 
 
+def test_quality_stage_drops_documents_without_id(spark):
+    prose = " ".join(f"word{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, prose, "s"), (None, prose, "s"), (2, "short", "s")], "doc_id long, text string, source string")
+    assert [r.doc_id for r in corpus_pipeline.quality_rules(spark, docs, "").collect()] == [1]
+
+
 def test_longest_url_rule_wins(spark):
     urls = ["http://A.example.NET/en/1?x", "http://b.net/", "no url", None, "x://net?y"]
     host, path = url_host(F.col("u")), url_path(F.col("u"))
