@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
+from .centroids import cluster_vectors
+from .conversation_trie import conversation_paths, conversation_trie, conversation_turns
 from .decontamination import benchmark_matches
 from .fitting import held_out
 from .host_rules import judge_documents
@@ -13,11 +15,12 @@ from .language_model import score_texts
 from .line_quality import score_quality
 from .near_duplicates import near_duplicate_groups
 from .packing import pack_documents
+from .page_templates import extract_main_text
 from .substring_dedup import remove_repeated_passages
 from .store import stored
 from .token_files import read_token_files, with_token_starts, write_token_files
 from .toxicity import score_toxicity
-from .url_filters import judge_urls
+from .url_filters import judge_urls, url_host
 
 #: Sections of the web that are always or never taken, whatever their reputation.
 URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
@@ -85,3 +88,25 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
     """Log10-probability of every document under a language model of nine tenths of them."""
     return score_texts(read_corpus(spark, root), held_out(F.col("doc_id"), 10, 0))
+
+
+def shared_beginnings(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct beginning of the conversations, with how many share it and what sharing it saves.
+
+    Conversations come in families of five by id. Each starts with up to eight turns of its family's first.
+    """
+    taken = F.crc32(F.col("conv_id").cast("string").cast("binary")) % 9
+    turns = conversation_turns(read_corpus(spark, root, "conversations"))
+    return conversation_trie(conversation_paths(turns, F.col("conv_id") - F.col("conv_id") % 5, taken))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_corpus(spark, root, "pages").select("page_id", "url", "html")
+    texts = extract_main_text(pages.withColumn("host", url_host(F.col("url"))))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding with its cluster and its distance to the centroid."""
+    return cluster_vectors(read_corpus(spark, root, "embeddings"))
