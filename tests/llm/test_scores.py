@@ -1,4 +1,5 @@
 import math
+import re
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -51,6 +52,16 @@ def test_benchmark_items_are_found_with_small_changes(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(0, 9), (4, 9)}
 
 
+def test_items_of_any_length_are_found(spark):
+    """Items of one to twelve words, copied into documents, against a search word by word."""
+    items = [(n, " ".join(f"item{n}w{i}" for i in range(n))) for n in range(1, 13)] + [(99, ""), (100, "item2w0, Item2w1!")]
+    docs = [(n, f"before it {text} comes {text.upper()} after") for n, text in items[:12]] + [(50, "item2w0"), (51, None), (52, "item3w0 item3w1 x")]
+    frames = (spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    found = {(r.doc_id, r.item_id, r.start) for r in benchmark_matches(*frames).collect()}
+    assert found == {(n, n, 2) for n in range(1, 13)} | {(2, 100, 2)}
+    assert {r.item_id for r in benchmark_matches(*frames, least_words=4).collect()} == set(range(4, 13))
+
+
 def test_every_similar_passage_is_found(spark):
     """Each inner word of an item is exchanged in turn, at different places of a document."""
     item = [f"{'long' * (i % 4)}word{i}" for i in range(48)]
@@ -65,10 +76,34 @@ def test_every_similar_passage_is_found(spark):
     assert all(math.isclose(r.similarity, 39 / 49) for r in found)  # 5 of 44 shingles differ
 
 
-def test_document_figures(spark):
-    docs = [(0, "a b c x a b c", "s"), (1, None, None), (2, "l # 1\nl # 1\n \n \n", "s"), (3, "a a a a", "s")]
-    rows = judge_documents(spark.createDataFrame(docs, "doc_id long, text string, source string")).orderBy("doc_id").collect()
-    assert [tuple(r)[1:6] for r in rows] == [(7, 7, 0, 0, 6), (0, 0, 0, 0, 0), (6, 6, 2, 1, 6), (4, 4, 0, 0, 4)]
+def _figures(text):
+    """All columns but the host's, counted word by word."""
+    words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+    lines = [line for line in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+    windows = Counter(tuple(words[i:i + 3]) for i in range(len(words) - 2))
+    repeated = {i + j for i in range(len(words) - 2) if windows[tuple(words[i:i + 3])] > 1 for j in range(3)}
+    chars, symbols, again = sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines))
+    base = len(words) < 50 or 100 * len(repeated) > 50 * len(words)
+    return len(words), chars, symbols, again, len(repeated), base, base or 10 * symbols > chars or 3 * again > len(words)
+
+
+def test_document_figures(spark, sf01):
+    docs = [(r.doc_id, r.text, r.source) for r in jobs.read_corpus(spark, sf01).collect()]
+    docs += [(-1, "a b c x a b c", "s"), (-2, None, None), (-3, "l # 1\nl # 1\n \n \n", "s"), (-4, "a a a a", "s"), (-5, "é\u00a0b " * 60, None)]
+    rows = judge_documents(spark.createDataFrame(docs, "doc_id long, text string, source string")).collect()
+    got = {r.doc_id: (*tuple(r)[1:7], r.rules_failed) for r in rows}
+    assert got == {doc_id: _figures(text) for doc_id, text, _ in docs}
+    assert all(r.kept == (not r.rules_failed and not r.host_failed) for r in rows)
+
+
+def test_host_far_above_the_usual_rate_loses_all_documents(spark):
+    prose = " ".join(f"word{i}" for i in range(60))
+    docs = [(f"host{h}", prose if i % 20 else "short") for h in range(20) for i in range(200)]
+    docs += [("bad", prose if i % 5 > 1 else "short") for i in range(200)]
+    frame = spark.createDataFrame(docs, "source string, text string").withColumn("doc_id", F.monotonically_increasing_id())
+    sources = frame.select("doc_id", "source")
+    lost = judge_documents(frame).where("host_failed").join(sources, "doc_id").groupBy("source").count().collect()
+    assert [tuple(r) for r in lost] == [("bad", 200)]
 
 
 def test_junk_on_a_good_host_is_rejected(spark):

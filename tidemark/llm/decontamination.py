@@ -9,7 +9,7 @@ are compared with it.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from itertools import batched
 
 import numpy as np
@@ -18,26 +18,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .token_ids import spans
-from .words import SPACE_OR_MARK, slices, split_words, window_hash, word_sums
+from .words import SPACE_OR_MARK, Words, slices, split_words, window_hash, word_sums
 
-_LEAST_WORDS = 7
 _ITEMS_AT_ONCE = 20_000
 
 
-def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all runs of ``width`` words, where each text's begin, and how many words each text has."""
-    words = split_words(texts, lower=True, breaks=SPACE_OR_MARK)
-    sizes = np.diff(words.offsets)
-    counts = np.maximum(sizes - width + 1, 0)
+def _shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of ``width`` words, and where each text's begin."""
+    counts = np.maximum(np.diff(words.offsets) - width + 1, 0)
     at = spans(words.offsets[:-1], counts)
-    return window_hash(word_sums(words.hashes()), at, at + width), np.concatenate([[0], np.cumsum(counts)]), sizes
+    return window_hash(word_sums(words.hashes()), at, at + width), np.concatenate([[0], np.cumsum(counts)])
 
 
 class _Benchmark:
-    """The items' weighted shingles, and a sorted table of those that are looked up."""
+    """The items' weighted shingles, and a sorted table of those that are looked up.
 
-    def __init__(self, items: list[tuple[int, str]], width: int, least: float):
-        hashes, bounds, sizes = _shingles(pa.array([t for _, t in items], pa.large_string()), width)
+    An item shorter than a shingle is one shingle of its own length, found where a document repeats it whole.
+    """
+
+    def __init__(self, items: list[tuple[int, str]], width: int, least: float, least_words: int):
+        words = split_words(pa.array([t for _, t in items], pa.large_string()), lower=True, breaks=SPACE_OR_MARK)
+        hashes, bounds = _shingles(words, width)
+        sizes = np.diff(words.offsets)
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for n in range(max(1, least_words), width):
+            own, begins = _shingles(words, n)
+            for i in np.flatnonzero(sizes == n).tolist():
+                self.short.setdefault(n, {}).setdefault(int(own[begins[i]]), []).append(items[i][0])
         self.ids, self.lengths, self.least = [i for i, _ in items], np.diff(bounds), least
         self.shingles: list[dict[int, list[int]]] = [{} for _ in items]  # with their places in the item
         for own, a, b in zip(self.shingles, bounds, bounds[1:]):
@@ -47,7 +54,7 @@ class _Benchmark:
         self.weight = {s: np.log(1 + len(items) / n) for s, n in seen.items()}
         self.rare = np.log(1 + len(items))
         keys = []
-        for i in np.flatnonzero(sizes >= _LEAST_WORDS).tolist():
+        for i in np.flatnonzero(sizes >= max(width, least_words)).tolist():
             spare = (1 - least) * self.weigh(self.shingles[i]) + 1e-9  # what a similar passage may lack
             for s in sorted(self.shingles[i], key=lambda s: (-self.weight[s], s)):
                 keys.append((s, i))
@@ -95,11 +102,31 @@ class _Benchmark:
         return self.weigh(found & mine.keys()) / self.weigh(found | mine.keys()), best[0]
 
 
+def _whole_items(words: Words, n: int, items: dict[int, list[int]]) -> Iterator[tuple[int, int, float, int]]:
+    """``text, item_id, 1.0, start`` of every item of ``n`` words, where it first stands in a text."""
+    hashes, bounds = _shingles(words, n)
+    seen = set()
+    for at in np.flatnonzero(np.isin(hashes, np.fromiter(items, np.uint64, len(items)))).tolist():
+        text = int(np.searchsorted(bounds, at, "right")) - 1
+        for item in items[int(hashes[at])]:
+            if (text, item) not in seen:
+                seen.add((text, item))
+                yield text, item, 1.0, at - int(bounds[text])
+
+
 def _search(shared, width: int):
     def run(batches):
         benchmark = shared.value
-        for batch in slices(batches) if len(benchmark.keys) else ():
-            hashes, bounds, _ = _shingles(batch.column("text"), width)
+        for batch in slices(batches):
+            words = split_words(batch.column("text"), lower=True, breaks=SPACE_OR_MARK)
+            if short := [row for n, items in benchmark.short.items() for row in _whole_items(words, n, items)]:
+                text, item, alike, start = zip(*short)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").take(pa.array(text)), pa.array(item, pa.int64()), pa.array(alike), pa.array(start, pa.int64())],
+                    ["doc_id", "item_id", "similarity", "start"])
+            if not len(benchmark.keys):
+                continue
+            hashes, bounds = _shingles(words, width)
             place, item = benchmark.look_up(hashes)
             if not len(place):
                 continue
@@ -124,18 +151,20 @@ def _search(shared, width: int):
     return run
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, width: int = 5, least: float = 0.75) -> DataFrame:
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, width: int = 5, least: float = 0.75,
+                      least_words: int = 1) -> DataFrame:
     """``doc_id, item_id, similarity, start`` of every item found in a document, at its best place.
 
-    Case and ASCII punctuation don't matter. ``start`` is the word where the item begins. Items of fewer
-    than seven words say too little and never match, nor do null texts. The benchmark is taken in blocks of
-    a fixed number of items, each against all documents. Repeated documents are all reported.
+    Case and ASCII punctuation don't matter. ``start`` is the word where the item begins. Items of fewer than
+    ``width`` words match where they stand whole. Benchmarks with very short items, which many clean documents
+    hold too, can leave out those of fewer than ``least_words``. Texts without words never match. The benchmark is
+    taken in blocks of a fixed number of items, each against all documents. Repeated documents are all reported.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     items = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("long"), F.col("text").cast("string"))
     found = None
     for block in batched(items.toLocalIterator(), _ITEMS_AT_ONCE):
-        shared = docs.sparkSession.sparkContext.broadcast(_Benchmark([tuple(r) for r in block], width, least))
+        shared = docs.sparkSession.sparkContext.broadcast(_Benchmark([tuple(r) for r in block], width, least, least_words))
         part = texts.mapInArrow(_search(shared, width), "doc_id long, item_id long, similarity double, start long")
         found = part if found is None else found.unionByName(part)
     if found is None:

@@ -65,22 +65,23 @@ def document_figures(docs: DataFrame) -> DataFrame:
     ).select("doc_id", "source", "f.n_words", "word_chars", "n_symbols", "n_dup_lines", "f.n_repeat_words")
 
 
-def judge_documents(docs: DataFrame, least_words: int = 50, limit: float = 0.5, bound: float = 2.0) -> DataFrame:
-    """Figures of every document with ``base_failed`` and ``kept``.
-
-    A document fails by itself when it has fewer than ``least_words`` words, when over half of them lie in
-    repeated windows, when over a tenth of its characters are symbols or when over a third of its words'
-    worth of lines repeat. Each failure also counts against the document's host: one whose shrunk failure
-    rate is surely above ``limit`` loses all its documents. Documents without a source share one host;
-    repeated rows are judged alike.
+def judge_documents(docs: DataFrame, least_words: int = 50, limit: float = 0.5, times: float = 3.0, bound: float = 2.0) -> DataFrame:
+    """Figures of every document with ``base_failed``, ``rules_failed``, ``host_failed`` and ``kept``.
+
+    ``base_failed``: it has fewer than ``least_words`` words, or over half of them lie in repeated windows.
+    ``rules_failed``: that, or over a tenth of its characters are symbols, or over a third of its words' worth of
+    lines repeat. Each such document also counts against its host. A host loses all its documents when its shrunk
+    failure rate surely is above ``limit``, or above ``times`` the usual rate if that is less. Documents without
+    a source share one host; repeated rows are judged alike.
     """
-    failed = ((F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-              | (10 * F.col("n_symbols") > F.col("word_chars")) | (3 * F.col("n_dup_lines") > F.col("n_words")))
-    figures = stored(document_figures(docs).withColumn("base_failed", failed)
-                     .withColumn("host", F.coalesce("source", F.lit(""))).drop("source"))
-    hosts = stored(figures.groupBy("host").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("base_failed").cast("long")).alias("failed")))
-    mean = hosts.agg(F.sum("failed") / F.sum("n")).first()[0]
-    rate, deviation = posterior(F.col("failed"), F.col("n"), F.lit(float(mean or 0)), prior_strength(hosts))
-    verdicts = hosts.select("host", (rate - bound * deviation > limit).alias("host_failed"))
-    return (figures.join(verdicts, "host").withColumn("kept", ~F.col("base_failed") & ~F.col("host_failed"))
-            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "host_failed", "kept"))
+    base = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    junk = (10 * F.col("n_symbols") > F.col("word_chars")) | (3 * F.col("n_dup_lines") > F.col("n_words"))
+    figures = stored(document_figures(docs).withColumns({"base_failed": base, "rules_failed": base | junk, "host": F.coalesce("source", F.lit(""))})
+                     .drop("source"))
+    hosts = stored(figures.groupBy("host").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("rules_failed").cast("long")).alias("failed")))
+    mean = float(hosts.agg(F.sum("failed") / F.sum("n")).first()[0] or 0)
+    rate, deviation = posterior(F.col("failed"), F.col("n"), F.lit(mean), prior_strength(hosts))
+    verdicts = hosts.select("host", (rate - bound * deviation > min(limit, times * mean)).alias("host_failed"))
+    return (figures.join(verdicts, "host").withColumn("kept", ~F.col("rules_failed") & ~F.col("host_failed"))
+            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+                    "kept", "rules_failed", "host_failed"))
