@@ -8,13 +8,12 @@ from tidemark.llm.packing import pack_documents
 from tidemark.llm.token_files import decode_ranks, encode_ranks, read_token_files, with_token_starts, write_token_files
 from tidemark.llm.token_ids import encoder, tokenizer_file
 
-TEXTS = ["", None, "  ", "a\n\n b  c ", "don't 's ssh !'s '", "İstanbul ΣΑΣ", "<|endoftext|> hi", "日本語 テスト 12345",
+TEXTS = ["", None, "  ", "a\n\n b  c ", "don't 's ssh !'s '", "İstanbul ΣΑΣ", "<|endoftext|> hi", "a <unk> <UNK></w> <s>", "日本語 テスト 12345",
          "é \t tab\r\n", "🙂 ok", " 's", "The cat, the CAT. " * 900]
 
 
 def expected(name, end):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    tokenizer.encode_special_tokens = True
     return [tokenizer.encode(t or "", add_special_tokens=False).ids + [end] for t in TEXTS]
 
 

@@ -2,8 +2,9 @@
 
 A byte-pair tokenizer never joins characters across the start of a run of white space, so a text can be
 cut there and its chunks encoded on their own. Natural text repeats its chunks: a worker keeps the ids
-of those it has seen and only new ones go through the tokenizer. Texts with characters outside the
-ranges in ``_PLAIN`` are encoded by the tokenizer directly, as its idea of white space could differ.
+of those it has seen in a table sorted by hash, and only new ones go through the tokenizer. Texts with characters outside the
+ranges in ``_PLAIN`` are encoded by the tokenizer directly, as its idea of white space could differ. So are
+texts that spell out one of its special tokens, which it gives that token's id.
 """
 
 from __future__ import annotations
@@ -14,25 +15,23 @@ from functools import lru_cache
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 import regex
 
+from .words import SPACE, split_words
+
 #: Characters whose class (letter, digit, space) and lower case are the same in every Unicode version.
 _PLAIN = re.compile(r"[\n -~¡-įı-ɏА-я‐-‧ぁ-ゖァ-ヺ一-龥]*")
 #: How the two kinds of byte-pair vocabulary, with word ends and with leading spaces, split a text.
 _WORD_PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-_BYTE_PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Where white space is single spaces or follows other characters, these are whole chunks.
-_CHUNKS = re.compile(r" ?[^ ]+")
+#: White space of which a byte vocabulary makes tokens of its own.
+_WIDE_SPACE = re.compile(r" (?:[ \n]|\Z)")
+_BLANK = np.zeros(256, bool)
+_BLANK[0x20] = True
+#: Sets the hash of a chunk that opens its text apart from that of one behind a space.
+_OPENS_TEXT = np.uint64(0x5851F42D4C957F2D)
 #: Chunks a worker remembers before it starts afresh, which bounds its memory to about 250 MB.
-_MOST_CHUNKS = 900_000
-
-
-class _Codes(dict):
-    """Numbers each new chunk as it is looked up."""
-
-    def __missing__(self, chunk: str) -> int:
-        self[chunk] = code = len(self)
-        return code
+_MOST_CHUNKS = 4_000_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -53,7 +52,8 @@ class TextEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        named = (re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values())
+        self._special = re.compile("|".join(named) or r"(?!)", re.IGNORECASE)
         tokens = [self._tokenizer.id_to_token(i) or "" for i in range(self._tokenizer.get_vocab_size())]
         self._by_word_end = any(t.endswith("</w>") for t in tokens[:1000])
         edge = (lambda t: t.endswith("</w>")) if self._by_word_end else (lambda t: t.startswith("Ġ"))
@@ -61,7 +61,7 @@ class TextEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self._codes = _Codes()
+        self._known, self._codes = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self._ids = np.zeros(1 << 20, np.uint16 if len(self._edge) <= 1 << 16 else np.uint32)
         self._lengths = np.zeros(0, np.int64)
         self._starts = np.zeros(0, np.int64)
@@ -70,11 +70,28 @@ class TextEncoder:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, self._ids.dtype) for e in found]
 
-    def _chunks(self, text: str) -> list[str]:
-        if self._by_word_end:
-            return text.lower().split()
-        odd = "  " in text or " \n" in text or text[-1:] == " "
-        return (_BYTE_PIECES if odd else _CHUNKS).findall(text)
+    def _look_up(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The code of every chunk of the texts, and where each text's begin."""
+        words = split_words(pa.array(texts, pa.large_string()), breaks=SPACE if self._by_word_end else _BLANK)
+        hashes, behind_space = words.hashes(), np.ones(len(words.starts), bool)
+        if not self._by_word_end:
+            opening = words.offsets[:-1][np.diff(words.offsets) > 0]
+            behind_space[opening] = [t[0] == " " for t in texts if t]
+            hashes[~behind_space] ^= _OPENS_TEXT
+        place = np.searchsorted(self._known, hashes)
+        missing = np.append(self._known, np.uint64(0))[place] != hashes
+        missing |= place == len(self._known)
+        if missing.any():
+            new, first = np.unique(hashes[missing], return_index=True)
+            first = np.flatnonzero(missing)[first]
+            chunks = [words.data[a:b].tobytes().decode() for a, b in zip(words.starts[first], words.ends[first])]
+            space = "" if self._by_word_end else " "
+            codes = np.arange(len(new)) + len(self._lengths)
+            self._learn([c.lower() if self._by_word_end else space * behind + c for c, behind in zip(chunks, behind_space[first].tolist())])
+            at = np.searchsorted(self._known, new)
+            self._known, self._codes = np.insert(self._known, at, new), np.insert(self._codes, at, codes)
+            place = np.searchsorted(self._known, hashes)
+        return self._codes[place], words.offsets
 
     def _learn(self, new: list[str]) -> None:
         """Encode chunks many at a time: joined, then cut again where a token opens or ends a chunk."""
@@ -108,17 +125,14 @@ class TextEncoder:
 
     def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, ``end_id`` after each text's own, and how many each text has."""
-        if len(self._codes) > _MOST_CHUNKS:
+        if len(self._known) > _MOST_CHUNKS:
             self._forget()
-        plain = [_PLAIN.fullmatch(t) is not None for t in texts]
-        chunks = [self._chunks(t) if ok else [] for t, ok in zip(texts, plain)]
-        sizes, known = [len(c) for c in chunks], len(self._codes)
-        codes = np.fromiter(map(self._codes.__getitem__, chain.from_iterable(chunks)), np.int64, sum(sizes))
-        if len(self._codes) > known:
-            self._learn(list(self._codes)[known:])
+        plain = [_PLAIN.fullmatch(t) is not None and not self._special.search(t)
+                 and (self._by_word_end or not _WIDE_SPACE.search(t)) for t in texts]
+        codes, offsets = self._look_up([t if ok else "" for t, ok in zip(texts, plain)])
         lengths = self._lengths[codes]
         ids = self._ids[spans(self._starts[codes], lengths)]
-        cuts = np.concatenate([[0], np.cumsum(lengths)])[np.cumsum([0, *sizes])]
+        cuts = np.concatenate([[0], np.cumsum(lengths)])[offsets]
         other = iter(self._direct([t for t, ok in zip(texts, plain) if not ok]))
         own = [ids[a:b] if ok else next(other) for a, b, ok in zip(cuts, cuts[1:], plain)]
         end = np.array([end_id], ids.dtype)
