@@ -3,8 +3,8 @@
 from .clock import (at_time, date_of, day_label, hours_between, in_month, micros_of_day,
                     month_bounds, month_label, on_day, parse_time, time_of_day)
 from .numbers import format_price, round_even, to_money
-from .payloads import (elements, is_array, is_number_type, is_object, json_decimal, json_kind,
-                       json_number, json_string, json_text, members, parse_body, value_type)
+from .payloads import (elements, is_number_type, json_decimal, json_number, json_string, json_text, members, value_type,
+                       with_json)
 from .predicates import between_symmetric, on_time
 from .text import cell_text, fill_template, html_escape
 
@@ -12,7 +12,7 @@ __all__ = [
     "at_time", "date_of", "day_label", "hours_between", "in_month", "micros_of_day",
     "month_bounds", "month_label", "on_day", "parse_time", "time_of_day",
     "format_price", "round_even", "to_money",
-    "elements", "is_array", "is_number_type", "is_object", "json_decimal", "json_kind",
-    "json_number", "json_string", "json_text", "members", "parse_body", "value_type",
+    "elements", "is_number_type", "json_decimal", "json_number", "json_string", "json_text", "members", "value_type",
+    "with_json",
     "between_symmetric", "on_time", "cell_text", "fill_template", "html_escape",
 ]

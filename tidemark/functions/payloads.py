@@ -8,37 +8,23 @@ real number.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def parse_body(body: Column) -> Column:
-    """Parse a JSON body into a variant; null when the text is not valid JSON.
+def with_json(rows: DataFrame, shape: Column | str = "object") -> DataFrame:
+    """``rows`` with the text column ``body`` parsed into the variant ``v``, which takes its place.
 
-    The parser stops after the first value, so the body is parsed inside an array, where anything that
-    follows is an error; a second value after a comma is told by the array's size.
+    ``v`` is null unless the whole text is one JSON value of the ``shape``, ``object`` or ``array``. Spark's parser
+    stops after the first value, so the text is parsed in an array before its own hash: anything that follows the
+    value keeps the hash from being the second element. Parsing is a step of its own, done once for each row.
     """
-    inside = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    alone = F.try_variant_get(inside, "$[1]", "variant").isNull()
-    return F.when(alone, F.try_variant_get(inside, "$[0]", "variant"))
-
-
-def json_kind(body: Column) -> Column:
-    """``object``, ``array`` or ``other`` by the first non-blank character of a body."""
-    first = F.substring(F.ltrim(body, F.lit(" \t\r\n")), 1, 1)
-    return (F.when(first == "{", F.lit("object"))
-            .when(first == "[", F.lit("array"))
-            .otherwise(F.lit("other")))
-
-
-def is_object(v: Column, body: Column) -> Column:
-    """True when the body parsed and is a JSON object."""
-    return v.isNotNull() & (json_kind(body) == "object")
-
-
-def is_array(v: Column, body: Column) -> Column:
-    """True when the body parsed and is a JSON array."""
-    return v.isNotNull() & (json_kind(body) == "array")
+    shape = F.lit(shape) if isinstance(shape, str) else shape
+    first = F.substring(F.ltrim("body", F.lit(" \t\r\n")), 1, 1)
+    framed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(","), F.xxhash64("body").cast("string"), F.lit("]")))
+    whole = F.try_variant_get("_framed", "$[1]", "bigint") == F.xxhash64("body")
+    value = F.when(whole & (first == F.when(shape == "array", "[").otherwise("{")), F.try_variant_get("_framed", "$[0]", "variant"))
+    return rows.withColumn("_framed", framed).withColumn("v", value).drop("_framed", "body")
 
 
 def value_type(v: Column, path: str = "$") -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import json_kind, parse_body
+from ..functions import with_json
 
 # A landing more than this many microseconds after its request is late.
 LATE_AFTER_MICROS = 3_600_000_000
@@ -45,15 +45,14 @@ def run_completeness(responses: DataFrame) -> DataFrame:
 
 def with_outcome(responses: DataFrame) -> DataFrame:
     """Add ``outcome``: transport, http, empty, malformed or ok, and ``late``."""
-    body = F.col("body")
     shape = F.when(F.col("endpoint") == "catalog", F.lit("array")).otherwise(F.lit("object"))
-    well_formed = parse_body(body).isNotNull() & (json_kind(body) == shape)
+    judged = with_json(responses.withColumn("text", F.col("body")), shape).withColumnRenamed("text", "body")
     outcome = (F.when(F.col("status").isNull(), F.lit("transport"))
                .when(F.col("status") != 200, F.lit("http"))
-               .when(body.isNull(), F.lit("empty"))
-               .when(~well_formed, F.lit("malformed"))
+               .when(F.col("body").isNull(), F.lit("empty"))
+               .when(F.col("v").isNull(), F.lit("malformed"))
                .otherwise(F.lit("ok")))
-    return responses.withColumn("outcome", outcome).withColumn("late", _late())
+    return judged.withColumn("outcome", outcome).withColumn("late", _late()).drop("v")
 
 
 OUTCOME_COLUMNS = ["response_id", "run_id", "endpoint", "attempt", "status", "outcome", "late"]

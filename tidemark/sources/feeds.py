@@ -1,7 +1,7 @@
 """Parsing the JSON answers of the gold, coin, rate, catalog and quote polls.
 
-Bodies are parsed on the executors that read them (``try_parse_json``), before
-answers are picked, so the shuffle carries parsed values rather than raw text.
+The ``..._value`` functions read one parsed body, the variant column ``v``. The batch jobs and the price stream
+share them.
 """
 
 from __future__ import annotations
@@ -9,26 +9,59 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import (elements, is_array, is_number_type, is_object, json_decimal,
-                         json_number, json_string, json_text, members, parse_body, value_type)
+from ..functions import (elements, is_number_type, json_decimal, json_number, json_string, json_text, members, value_type,
+                         with_json)
 from ..schemas import SYMBOL_MAX_CHARS
-from .responses import answers, distinct_responses
+from .responses import OK_STATUS, answers
 
 THB = "THB"
 QUOTE_PREFIX = 'Quote of the day: "'
 
 
-def _v() -> Column:
-    return parse_body(F.col("body"))
+def gold_value() -> Column:
+    """The gold price as DOUBLE; null when quoted, null or missing."""
+    return json_number(F.col("v"), "$.price")
+
+
+def gold_money() -> Column:
+    """The gold price as the price table stores it."""
+    return json_decimal(F.col("v"), "$.price", 2)
+
+
+def rate_value(currency: str = THB) -> Column:
+    """``rates.<currency>`` when it is a number."""
+    return json_number(F.col("v"), f"$.rates.{currency}")
+
+
+def coins_value(price_scale: int = 8) -> Column:
+    """A coin answer as MAP coin -> (usd, usd_dec, status); see ``coin_quotes``. Null when it is no object."""
+    return F.transform_values(members(F.col("v")), lambda k, x: F.struct(
+        json_number(x, "$.usd").alias("usd"), json_decimal(x, "$.usd", price_scale).alias("usd_dec"), _member_status(x).alias("status")))
+
+
+def _member_status(x: Column) -> Column:
+    t = value_type(x, "$.usd")
+    return (F.when(~F.schema_of_variant(x).startswith("OBJECT"), F.lit("invalid"))
+            .when(t.isNull(), F.lit("missing"))
+            .when(t == "VOID", F.lit("null"))
+            .when(is_number_type(t), F.lit("ok"))
+            .otherwise(F.lit("invalid")))
+
+
+def coins_parsed(coins: Column) -> Column:
+    """True for an object whose members all have a numeric or null ``usd``."""
+    return coins.isNotNull() & ~F.exists(F.map_values(coins), lambda x: x["status"].isin("missing", "invalid"))
+
+
+def coins_fit(coins: Column, max_symbol_chars: int = SYMBOL_MAX_CHARS) -> Column:
+    """True when no coin id is too long for the price table and no price overflows it."""
+    return ~F.exists(F.map_entries(coins), lambda e: (F.length(F.rtrim(e["key"])) > max_symbol_chars)
+                     | (e["value"]["usd"].isNotNull() & e["value"]["usd_dec"].isNull()))
 
 
 def gold_answers(responses: DataFrame) -> DataFrame:
     """Per run: polled_at, price (JSON number as DOUBLE), price_usd rounded to DECIMAL(18,2), valid."""
-    v = _v()
-    obj = is_object(v, F.col("body"))
-    price = F.when(obj, json_number(v, "$.price"))
-    money = F.when(obj, json_decimal(v, "$.price", 2))
-    out = answers(responses, "gold", price.alias("price"), money.alias("price_usd"))
+    out = answers(responses, "gold", gold_value().alias("price"), gold_money().alias("price_usd"))
     return out.select("run_id", F.col("requested_at").alias("polled_at"), "price", "price_usd",
                       F.col("price").isNotNull().alias("valid"))
 
@@ -40,47 +73,16 @@ def gold_spot_prices(responses: DataFrame) -> DataFrame:
 
 def fx_rates(responses: DataFrame, currency: str = THB) -> DataFrame:
     """Per run with a rate-sheet answer: polled_at and ``rates.<currency>`` when it is a number."""
-    v = _v()
-    rate = F.when(is_object(v, F.col("body")), json_number(v, f"$.rates.{currency}"))
-    out = answers(responses, "fx", rate.alias("thb_rate"))
+    out = answers(responses, "fx", rate_value(currency).alias("thb_rate"))
     return out.select("run_id", F.col("requested_at").alias("polled_at"), "thb_rate")
 
 
-def member_status(x: Column) -> Column:
-    """Status of one coin member: ok, null, missing or invalid (see ``coin_quotes``)."""
-    t = value_type(x, "$.usd")
-    return (F.when(~F.schema_of_variant(x).startswith("OBJECT"), F.lit("invalid"))
-            .when(t.isNull(), F.lit("missing"))
-            .when(t == "VOID", F.lit("null"))
-            .when(is_number_type(t), F.lit("ok"))
-            .otherwise(F.lit("invalid")))
-
-
-def crypto_answers(responses: DataFrame, max_symbol_chars: int | None = SYMBOL_MAX_CHARS,
-                   price_scale: int = 8) -> DataFrame:
-    """Per run: the coin answer as maps, and whether it fails.
-
-    Columns: run_id, polled_at, usd (MAP coin -> DOUBLE), usd_dec (MAP coin ->
-    DECIMAL(18, scale)), parsed (the answer is an object whose members all have
-    a numeric or null ``usd``), fits (no coin id longer than the limit and no
-    price overflowing the decimal), failed (not parsed, or not fitting when
-    limits apply).
-    """
-    v = _v()
-    m = F.when(is_object(v, F.col("body")), members(v))
-    out = answers(responses, "crypto", m.alias("m"))
-    status = F.transform_values("m", lambda k, x: member_status(x))
-    usd = F.transform_values("m", lambda k, x: json_number(x, "$.usd"))
-    dec = F.transform_values("m", lambda k, x: json_decimal(x, "$.usd", price_scale))
-    parsed = F.col("m").isNotNull() & ~F.exists(F.map_values(status), lambda s: s.isin("missing", "invalid"))
-    out = out.select("run_id", F.col("requested_at").alias("polled_at"),
-                     usd.alias("usd"), dec.alias("usd_dec"), parsed.alias("parsed"))
-    too_long = (F.exists(F.map_keys("usd"), lambda k: F.length(F.rtrim(k)) > max_symbol_chars)
-                if max_symbol_chars is not None else F.lit(False))
-    overflow = F.exists(F.map_entries(F.map_zip_with("usd", "usd_dec", lambda k, a, b: a.isNotNull() & b.isNull())),
-                        lambda e: e["value"])
-    fits = ~F.coalesce(too_long | overflow, F.lit(False))
-    return out.withColumn("fits", fits).withColumn("failed", ~F.col("parsed") | ~F.col("fits"))
+def crypto_answers(responses: DataFrame, max_symbol_chars: int = SYMBOL_MAX_CHARS) -> DataFrame:
+    """Per run with a coin answer: polled_at, coins (see ``coins_value``), parsed, and failed: not parsed or over a limit."""
+    out = answers(responses, "crypto", coins_value().alias("coins"))
+    parsed = coins_parsed(F.col("coins"))
+    return out.select("run_id", F.col("requested_at").alias("polled_at"), "coins", parsed.alias("parsed"),
+                      (~parsed | ~coins_fit(F.col("coins"), max_symbol_chars)).alias("failed"))
 
 
 def coin_quotes(responses: DataFrame, price_scale: int = 8) -> DataFrame:
@@ -91,16 +93,9 @@ def coin_quotes(responses: DataFrame, price_scale: int = 8) -> DataFrame:
     status ``ok`` (numeric usd), ``null`` (usd null), ``missing`` (no usd) or
     ``invalid`` (any other usd, or a member that is not an object).
     """
-    v = _v()
-    m = F.when(is_object(v, F.col("body")), members(v))
-    out = answers(responses, "crypto", m.alias("m"))
-    exploded = out.select("run_id", F.col("requested_at").alias("polled_at"),
-                          F.explode("m").alias("coin", "x"))
-    x = F.col("x")
-    return exploded.select("run_id", "polled_at", "coin",
-                           json_number(x, "$.usd").alias("usd"),
-                           json_decimal(x, "$.usd", price_scale).alias("usd_dec"),
-                           member_status(x).alias("status"))
+    out = answers(responses, "crypto", coins_value(price_scale).alias("coins"))
+    return (out.select("run_id", F.col("requested_at").alias("polled_at"), F.explode("coins").alias("coin", "x"))
+            .select("run_id", "polled_at", "coin", "x.usd", "x.usd_dec", "x.status"))
 
 
 def crypto_asset_quotes(responses: DataFrame) -> DataFrame:
@@ -108,39 +103,33 @@ def crypto_asset_quotes(responses: DataFrame) -> DataFrame:
     return coin_quotes(responses).select("run_id", "polled_at", "coin", "usd", "status")
 
 
-def catalog_responses(responses: DataFrame) -> DataFrame:
-    """Distinct landed catalog responses with status 200: response_id, run_id, requested_at, body."""
-    cats = responses.where((F.col("endpoint") == "catalog") & (F.col("status") == 200))
-    return distinct_responses(cats).select("response_id", "run_id", "requested_at", "body")
+def _catalogs(responses: DataFrame, *payload: Column) -> DataFrame:
+    """Distinct landed catalog responses with status 200: response_id, run_id, requested_at and the payload.
+
+    Catalogs are large, so repeated landings go only after parsing, when what crosses the shuffle is the payload.
+    """
+    cats = responses.where((F.col("endpoint") == "catalog") & (F.col("status") == OK_STATUS))
+    return with_json(cats, "array").select("response_id", "run_id", "requested_at", *payload).dropDuplicates(["response_id"])
 
 
 def coin_catalog_entries(responses: DataFrame) -> DataFrame:
     """One row per element of every landed coin catalog (a JSON array), with its position."""
-    v = _v()
-    arr = F.when(is_array(v, F.col("body")), elements(v))
-    cats = catalog_responses(responses).select("response_id", "run_id", "requested_at", arr.alias("arr"))
-    ex = cats.select("response_id", "run_id", "requested_at", F.posexplode("arr").alias("pos", "e"))
-    e = F.col("e")
-    return ex.select("response_id", "run_id", "requested_at", F.col("pos").cast("int").alias("pos"),
-                     json_text(e, "$.id").alias("coin_id"), json_text(e, "$.symbol").alias("symbol"),
-                     json_text(e, "$.name").alias("name"))
+    entries = F.transform(elements(F.col("v")), lambda e: F.struct(
+        json_text(e, "$.id").alias("coin_id"), json_text(e, "$.symbol").alias("symbol"), json_text(e, "$.name").alias("name")))
+    return (_catalogs(responses, entries.alias("entries"))
+            .select("response_id", "run_id", "requested_at", F.posexplode("entries").alias("pos", "e"))
+            .select("response_id", "run_id", "requested_at", F.col("pos").cast("int").alias("pos"), "e.*"))
 
 
 def catalog_sizes(responses: DataFrame) -> DataFrame:
     """Number of elements of every landed catalog; null when the body is not a JSON array."""
-    v = _v()
-    arr = F.when(is_array(v, F.col("body")), elements(v))
-    return catalog_responses(responses).select("response_id", "run_id", "requested_at",
-                                       F.size(arr).cast("int").alias("_n"), arr.isNull().alias("_bad")) \
-        .select("response_id", "run_id", "requested_at",
-                F.when(~F.col("_bad"), F.col("_n")).alias("coins"))
+    return _catalogs(responses, F.size(elements(F.col("v"))).alias("n")).select(
+        "response_id", "run_id", "requested_at", F.when(F.col("n") >= 0, F.col("n")).cast("int").alias("coins"))
 
 
 def quote_of_day(responses: DataFrame) -> DataFrame:
     """Per run with a quote answer: its date, the quote text and the greeting line."""
-    v = _v()
-    content = F.when(is_object(v, F.col("body")), json_string(v, "$.content"))
-    out = answers(responses, "quote", content.alias("content"))
+    out = answers(responses, "quote", json_string(F.col("v"), "$.content").alias("content"))
     return out.select("run_id", F.col("requested_at").cast("date").alias("quote_date"), "content",
                       F.concat(F.lit(QUOTE_PREFIX), F.col("content"), F.lit('"')).alias("line"))
 
@@ -148,9 +137,6 @@ def quote_of_day(responses: DataFrame) -> DataFrame:
 def catalog_coin_ids(responses: DataFrame) -> DataFrame:
     """Per catalog that parses as a JSON array: response_id, requested_at and each element's id
     as text (one row with a null id for an empty catalog)."""
-    v = _v()
-    arr = F.when(is_array(v, F.col("body")), elements(v))
-    cats = catalog_responses(responses).select("response_id", "requested_at", arr.alias("arr"))
-    ids = F.transform("arr", lambda e: json_text(e, "$.id"))
-    return cats.where(F.col("arr").isNotNull()).select(
-        "response_id", "requested_at", F.explode_outer(ids).alias("coin_id"))
+    ids = F.transform(elements(F.col("v")), lambda e: json_text(e, "$.id"))
+    return _catalogs(responses, ids.alias("ids")).where(F.col("ids").isNotNull()).select(
+        "response_id", "requested_at", F.explode_outer("ids").alias("coin_id"))
