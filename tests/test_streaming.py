@@ -2,6 +2,8 @@ import datetime as dt
 from decimal import Decimal
 import os
 
+from tidemark.operators import reports
+from tidemark.operators.prices import stamped_price_rows
 from tidemark.schemas import API_RESPONSES, GOLD_PRICE, nullable
 from tidemark.streaming.prices import ingest_prices_stream
 from tidemark.schemas import DEPARTURE_UPDATES, INTERN_ATTENDANCE, nullable
@@ -35,6 +37,9 @@ def test_late_older_update_does_not_win_and_replay_changes_nothing(spark, workdi
     assert got == {1: ts("2025-01-06 18:30:00"), 2: None}
 
 
+AT = dt.datetime(2025, 3, 1, 8)
+
+
 def _gold_answer(run_id: int, minute: int, body: str) -> tuple:
     """A landed answer made up for the test."""
     at = dt.datetime(2025, 3, 1, 8, minute)
@@ -68,6 +73,44 @@ def test_no_price_is_lost_beside_other_writers_and_streams(spark, workdir):
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
 
 
+def test_reports_follow_every_writer(spark, workdir):
+    source, warehouse, pages = f"{workdir}/in", f"{workdir}/wh", f"{workdir}/pages"
+
+    def land(*rows):
+        spark.createDataFrame(list(rows), nullable(API_RESPONSES)).coalesce(1).write.mode("append").parquet(source)
+
+    def run():
+        job = ingest_prices_stream(spark, source, warehouse, f"{workdir}/ckpt", pages)
+        tables = [spark.read.parquet(f"{warehouse}/{t}.parquet") for t in ("gold_price", "crypto_price")]
+        expected = {r.path: r.html for r in reports.daily_price_report(stamped_price_rows(*tables)).collect()}
+        assert {name: open(f"{pages}/{name}", encoding="utf-8").read() for name in os.listdir(pages) if name.endswith(".html")} == expected
+        return job, expected
+
+    land(_gold_answer(1, 1, '{"price": 10}'), _gold_answer(2, 2, '{"price": 11}'))
+    run()
+    other = [(50, Decimal("99.00"), dt.datetime(2025, 3, 1, 9)), (51, Decimal("98.00"), dt.datetime(2025, 2, 1, 9))]
+    spark.createDataFrame(other, nullable(GOLD_PRICE)).write.mode("append").parquet(f"{warehouse}/gold_price.parquet")
+    run()
+    land(_gold_answer(1, 3, '{"price": 70}'), _gold_answer(4, 4, '{"price": 12}'))
+    job, expected = run()
+    assert len(expected) == 2 and all(p in expected["daily_price_report_2025-03-01.html"] for p in ("10.00", "11.00", "12.00", "99.00"))
+    assert {r.path: (r.gold_rows, r.html) for r in job.pages().collect()} == {
+        "daily_price_report_2025-03-01.html": (4, expected["daily_price_report_2025-03-01.html"])}
+
+
+def test_first_answer_in_a_batch_counts_and_replays_append_only_what_is_missing(spark, workdir):
+    source, warehouse = f"{workdir}/in", f"{workdir}/wh"
+    late, early = _gold_answer(7, 5, '{"price": 2}'), _gold_answer(7, 4, '{"price": 1}')
+    spark.createDataFrame([late, early], nullable(API_RESPONSES)).coalesce(1).write.parquet(source)
+    job = ingest_prices_stream(spark, source, warehouse, f"{workdir}/ckpt")
+    answers = spark.createDataFrame([], "endpoint string, run_id long, created_at timestamp_ntz, "
+                                        "prices array<struct<symbol:string,price_usd:decimal(18,8)>>")
+    one = answers.unionByName(spark.createDataFrame([("gold", 8, AT, [(None, Decimal(3))])], answers.schema))
+    job.process(one, 0)
+    job.process(one, 0)
+    assert sorted(float(r.price_usd) for r in spark.read.parquet(f"{warehouse}/gold_price.parquet").collect()) == [1, 3]
+
+
 def test_updates_of_recent_rows_leave_older_files_alone(spark, workdir):
     day, at = dt.date(2025, 1, 6), ts("2025-01-06 09:00:00")
     att = spark.createDataFrame([(i, 5, day, at, None) for i in range(40)], nullable(INTERN_ATTENDANCE))

@@ -1,7 +1,7 @@
 """Column helpers shared by the operators."""
 
 from .clock import (at_time, date_of, day_label, hours_between, in_month, micros_of_day,
-                    month_bounds, month_label, on_day, parse_time, time_of_day)
+                    month_bounds, month_label, parse_time, time_of_day)
 from .numbers import format_price, round_even, to_money
 from .payloads import (elements, is_number_type, json_decimal, json_number, json_string, json_text, members, value_type,
                        with_json)
@@ -10,7 +10,7 @@ from .text import cell_text, fill_template, html_escape
 
 __all__ = [
     "at_time", "date_of", "day_label", "hours_between", "in_month", "micros_of_day",
-    "month_bounds", "month_label", "on_day", "parse_time", "time_of_day",
+    "month_bounds", "month_label", "parse_time", "time_of_day",
     "format_price", "round_even", "to_money",
     "elements", "is_number_type", "json_decimal", "json_number", "json_string", "json_text", "members", "value_type",
     "with_json",

@@ -12,18 +12,31 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import month_label, on_day
+from ..functions import month_label
 from .positions import with_positions
 
 
+def rows_of_span(table: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Rows created from ``first`` to ``last``, both included; of a table stored by day, only these days are read."""
+    rows = table.where((F.col("created_at") >= F.lit(first).cast("timestamp_ntz"))
+                       & (F.col("created_at") < F.lit(last + dt.timedelta(days=1)).cast("timestamp_ntz")))
+    return rows.where(F.col("day").between(F.lit(first), F.lit(last))) if "day" in table.columns else rows
+
+
+def rows_of_days(table: DataFrame, days: DataFrame) -> DataFrame:
+    """Rows from the first to the last ``day`` in ``days`` (two scalars to the driver)."""
+    first, last = days.agg(F.min("day"), F.max("day")).first()
+    return rows_of_span(table, first, last) if first else table.limit(0)
+
+
 def daily_gold_prices(gold: DataFrame, as_of: dt.date) -> DataFrame:
-    """Gold rows created on ``as_of`` (a literal timestamp range, pushed to the scan)."""
-    return gold.where(on_day("created_at", as_of)).select("id", "price_usd", "created_at")
+    """Gold rows created on ``as_of`` (literal bounds, pushed to the scan)."""
+    return rows_of_span(gold, as_of, as_of).select("id", "price_usd", "created_at")
 
 
 def daily_crypto_prices(crypto: DataFrame, as_of: dt.date) -> DataFrame:
     """Coin rows created on ``as_of``."""
-    return crypto.where(on_day("created_at", as_of)).select("id", "symbol", "price_usd", "created_at")
+    return rows_of_span(crypto, as_of, as_of).select("id", "symbol", "price_usd", "created_at")
 
 
 def latest_day(prices: DataFrame) -> dt.date | None:

@@ -263,7 +263,16 @@ def write_price_reports(spark: SparkSession, root: str, out_root: str | None = N
     """Write every day's price report to ``out_root`` (one file per day); return the manifest."""
     from .report_files import write_report_files
     out_root = out_root or scratch_path(spark, "price-reports")
-    return write_report_files(daily_price_report(spark, root), out_root)
+    return write_report_files(reports.page_pieces(reports.report_hours(_stamped(spark, root))), out_root)
+
+
+def rebuild_price_reports(spark: SparkSession, warehouse: str, days: DataFrame, reports_root: str | None = None) -> DataFrame:
+    """Write the reports of the ``day``s anew from the stored prices; return ``report_date, path`` of each with rows."""
+    from .report_files import write_report_files
+    stored = prices.rows_of_days(_gold(spark, warehouse), days), prices.rows_of_days(_crypto(spark, warehouse), days)
+    hours = materialize(reports.report_hours(prices.stamped_price_rows(*stored).join(days, "day", "left_semi")))
+    write_report_files(reports.page_pieces(hours), reports_root or scratch_path(spark, "price-reports"))
+    return reports.report_days(hours)
 
 
 def hourly_price_run(spark: SparkSession, warehouse: str, reports_root: str | None = None) -> DataFrame:
@@ -275,7 +284,6 @@ def hourly_price_run(spark: SparkSession, warehouse: str, reports_root: str | No
     appends one outbox message per active price recipient. Failed runs are
     quarantined. Returns one row per run: rows stored, rate, converted, reason.
     """
-    from .report_files import write_report_files
     responses = read_table(spark, warehouse, "api_responses")
     gold_rows = append_gold_prices(spark, warehouse)
     coin_rows = append_crypto_prices(spark, warehouse)
@@ -289,15 +297,10 @@ def hourly_price_run(spark: SparkSession, warehouse: str, reports_root: str | No
                       F.coalesce("coins_stored", F.lit(0)).alias("coins_stored"), "thb_rate",
                       F.col("reason").isNull().alias("converted"), "reason"))
 
-    days = (status.where(F.col("reason").isNull())
-            .select(F.col("gold_polled_at").cast("date").alias("day")).distinct())
-    stamped = prices.stamped_price_rows(read_table(spark, warehouse, "gold_price"),
-                                        read_table(spark, warehouse, "crypto_price"))
-    pages = reports.daily_price_report(stamped.join(days, "day", "left_semi"))
-    reports_root = reports_root or scratch_path(spark, "price-reports")
-    pages = materialize(pages)
-    write_report_files(pages, reports_root)
-    outbox = reports.report_outbox(pages, read_table(spark, warehouse, "recipients"))
+    days = materialize(status.where(F.col("reason").isNull())
+                       .select(F.col("gold_polled_at").cast("date").alias("day")).distinct())
+    outbox = reports.report_outbox(rebuild_price_reports(spark, warehouse, days, reports_root),
+                                   read_table(spark, warehouse, "recipients"))
     append_rows(outbox, table_path(warehouse, "report_outbox"))
     return result
 

@@ -11,6 +11,7 @@ import datetime as dt
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
@@ -19,7 +20,7 @@ from ..schemas import TABLES, nullable
 from ..session import materialize
 from ..sources.tables import table_path
 
-__all__ = ["table_exists", "create_table", "append_rows", "insert_given_rows", "write_snapshot", "materialize"]
+__all__ = ["table_exists", "create_table", "append_rows", "write_by_day", "insert_given_rows", "write_snapshot", "materialize"]
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -43,8 +44,22 @@ def create_table(spark: SparkSession, path: str, schema: T.StructType) -> bool:
 
 
 def append_rows(df: DataFrame, path: str) -> None:
-    """Append rows to a table (new part files; existing files untouched)."""
-    df.write.mode("append").parquet(path)
+    """Append rows to a table (new part files; existing files untouched), split by day if the table is."""
+    if table_exists(df.sparkSession, path) and "day" in df.sparkSession.read.parquet(path).columns and "day" not in df.columns:
+        write_by_day(df, path)
+    else:
+        df.write.mode("append").parquet(path)
+
+
+def write_by_day(df: DataFrame, path: str, replace: bool = False) -> None:
+    """Write rows into one folder per day of ``created_at``; rows without one get a folder of their own.
+
+    Rows of a day go to one task, or to several if they are many, so a write adds few files to each day. With
+    ``replace``, the days that get rows lose the ones they had; all other days stay as they are.
+    """
+    days = df.withColumn("day", F.col("created_at").cast("date")).hint("rebalance", "day")
+    mode = "overwrite" if replace else "append"
+    days.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
 
 
 def write_snapshot(df: DataFrame, path: str) -> DataFrame:
@@ -53,8 +68,6 @@ def write_snapshot(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-
-
 def insert_given_rows(spark: SparkSession, root: str, table: str, rows: Sequence[Mapping]) -> DataFrame:
     """Append a few rows given for some of a table's columns; the others take their defaults.
 

@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+import threading
+import uuid
 from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..session import materialize
 from .tables import read_table
 
 SQL_TABLES = ("pet", "intern_attendance", "gold_price", "crypto_price")
+_RETRY_SECONDS = 0.2
+
+
+class StatementTimeout(TimeoutError):
+    """A statement reached its time limit and was stopped."""
 
 
 def register_tables(spark: SparkSession, root: str, names: Sequence[str] = SQL_TABLES) -> None:
@@ -26,3 +34,40 @@ def run_sql(spark: SparkSession, root: str, statement: str,
     """
     register_tables(spark, root)
     return spark.sql(statement, args=args)
+
+
+def run_sql_within(spark: SparkSession, root: str, statement: str, args: Mapping[str, Any] | Sequence[Any] | None = None,
+                   limit_ms: int = 3000, name: str = "statement") -> DataFrame:
+    """The whole result of ``run_sql``, or StatementTimeout if it takes longer than ``limit_ms``.
+
+    The result is computed within the limit and stored, so reading it needs no more of the statement's work. At the
+    limit all of its jobs are cancelled. A task inside one long loop of generated code doesn't notice; on a cluster,
+    ``spark.task.reaper.enabled`` ends its executor.
+    """
+    context, tag = spark.sparkContext, f"sql-{uuid.uuid4().hex}"
+    finished, late = threading.Event(), threading.Event()
+
+    def watch():
+        # Cancelling reaches only jobs that run at the moment, and a statement can start several.
+        wait = limit_ms / 1000
+        while not finished.wait(wait):
+            late.set()
+            context.cancelJobsWithTag(tag)
+            wait = _RETRY_SECONDS
+
+    watcher = threading.Thread(target=watch, name=tag, daemon=True)
+    context.addJobTag(tag)
+    watcher.start()
+    try:
+        result = materialize(run_sql(spark, root, statement, args))
+    except Exception as error:
+        if late.is_set():
+            raise StatementTimeout(f"{name} was stopped at its limit of {limit_ms} ms") from error
+        raise
+    finally:
+        finished.set()
+        context.removeJobTag(tag)
+        watcher.join()
+    if late.is_set():
+        raise StatementTimeout(f"{name} was stopped at its limit of {limit_ms} ms")
+    return result
