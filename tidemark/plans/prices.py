@@ -12,13 +12,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import appends, catalog, conversion, health, price_trends, prices, reports
+from ..operators import appends, catalog, conversion, health, price_risk, price_trends, prices, reports
 from ..operators.positions import current_max_id, with_serial_ids
 from ..schemas import CRYPTO_PRICE, GOLD_PRICE
 from ..session import scratch_path
 from ..sources import feeds
 from ..sources.tables import read_table, table_path
-from .warehouse import append_rows, create_table, materialize
+from .warehouse import append_rows, create_table, materialize, write_by_day
 
 
 def _responses(spark: SparkSession, root: str) -> DataFrame:
@@ -124,6 +124,10 @@ def catalog_coin_changes(spark: SparkSession, root: str) -> DataFrame:
     return catalog.catalog_coin_changes(_responses(spark, root))
 
 
+def coin_catalog_history(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.coin_catalog_history(_responses(spark, root))
+
+
 def stored_coins_not_in_catalog(spark: SparkSession, root: str) -> DataFrame:
     return catalog.stored_coins_not_in_catalog(_crypto(spark, root), _responses(spark, root))
 
@@ -190,6 +194,26 @@ def thb_price_history(spark: SparkSession, root: str) -> DataFrame:
     return price_trends.thb_price_history(_gold(spark, root), _crypto(spark, root), fx_thb_rates(spark, root))
 
 
+def price_risk_profile(spark: SparkSession, root: str) -> DataFrame:
+    return price_risk.price_risk_profile(_gold(spark, root), _crypto(spark, root))
+
+
+def price_history_by_day(spark: SparkSession, root: str, history: str | None = None) -> DataFrame:
+    """Store both price tables under ``history``, one folder per day, and return each day's rows and summed prices.
+
+    The folder can serve as a warehouse: reports of one day then read only that day, and appends touch only their
+    days. Running again replaces the stored days with the same rows.
+    """
+    history = history or scratch_path(spark, "price-history")
+    parts = []
+    for target, table in (("gold_price", _gold(spark, root)), ("crypto_price", _crypto(spark, root))):
+        write_by_day(table, table_path(history, target), replace=True)
+        parts.append(read_table(spark, history, target).groupBy("day").agg(
+            F.count(F.lit(1)).alias("rows"), F.sum(F.col("price_usd").cast("decimal(24,8)")).cast("decimal(38,8)").alias("total_usd"))
+            .select(F.lit(target).alias("target"), "day", "rows", "total_usd"))
+    return parts[0].unionByName(parts[1])
+
+
 # Reports ------------------------------------------------------------------------
 
 def _stamped(spark: SparkSession, root: str) -> DataFrame:
@@ -259,6 +283,27 @@ def append_crypto_prices(spark: SparkSession, warehouse: str) -> DataFrame:
     return rows
 
 
+def backfill_missed_hours(spark: SparkSession, warehouse: str, reports_root: str | None = None) -> DataFrame:
+    """Store the landed prices of hours in which gold or a coin has no stored row, and rebuild the reports of their days.
+
+    Several prices of one missing hour are all stored. Running again stores nothing. Returns the stored rows.
+    """
+    responses = read_table(spark, warehouse, "api_responses")
+    added = []
+    for target, (found, _), by in (("gold_price", appends.gold_price_rows(responses), ()),
+                                   ("crypto_price", appends.crypto_price_rows(responses), ("symbol",))):
+        table = read_table(spark, warehouse, target)
+        new = with_serial_ids(appends.missing_hours(found, table, by), ["created_at", "run_id", *by], current_max_id(table, "id"))
+        symbol = F.col("symbol") if by else F.lit(None).cast("string").alias("symbol")
+        added.append(materialize(new.select(F.lit(target).alias("target"), "id", "run_id", symbol,
+                                            F.col("price_usd").cast("decimal(24,8)").alias("price_usd"), "created_at")))
+    for rows, (target, schema) in zip(added, (("gold_price", GOLD_PRICE), ("crypto_price", CRYPTO_PRICE))):
+        append_rows(rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]), table_path(warehouse, target))
+    both = added[0].unionByName(added[1])
+    rebuild_price_reports(spark, warehouse, both.select(F.col("created_at").cast("date").alias("day")).distinct(), reports_root)
+    return both
+
+
 def write_price_reports(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Write every day's price report to ``out_root`` (one file per day); return the manifest."""
     from .report_files import write_report_files

@@ -247,3 +247,39 @@ stored AS (
 SELECT s.*, r.thb_rate, r.polled_at AS rate_at, CAST(s.price_usd AS DOUBLE) * r.thb_rate AS price_thb
 FROM stored s ASOF LEFT JOIN rates r ON s.created_at >= r.polled_at
 """
+
+PRICE_HISTORY_BY_DAY_SQL = """
+SELECT target, day, count(*) AS rows, CAST(sum(price_usd) AS DECIMAL(38,8)) AS total_usd
+FROM (SELECT 'gold_price' AS target, CAST(created_at AS DATE) AS day, CAST(price_usd AS DECIMAL(24,8)) AS price_usd FROM gold_price
+      UNION ALL SELECT 'crypto_price', CAST(created_at AS DATE), CAST(price_usd AS DECIMAL(24,8)) FROM crypto_price)
+GROUP BY target, day
+"""
+
+COIN_CATALOG_HISTORY_SQL = """
+WITH bodies AS (SELECT DISTINCT ON (response_id) response_id, requested_at, body FROM api_responses
+                WHERE endpoint = 'catalog' AND status = 200 AND json_valid(body) AND json_type(body) = 'ARRAY'),
+cats AS (SELECT *, row_number() OVER (ORDER BY requested_at, response_id) AS n FROM bodies),
+entries AS (SELECT n, unnest(CAST(body AS JSON[])) AS e, generate_subscripts(CAST(body AS JSON[]), 1) AS pos FROM cats),
+coins AS (SELECT DISTINCT ON (n, coin_id) n, e ->> '$.id' AS coin_id, e ->> '$.symbol' AS symbol, e ->> '$.name' AS name
+          FROM entries WHERE e ->> '$.id' IS NOT NULL ORDER BY n, coin_id, pos),
+islands AS (SELECT *, n - row_number() OVER (PARTITION BY coin_id, symbol, name ORDER BY n) AS island FROM coins),
+periods AS (SELECT coin_id, symbol, name, min(n) AS first, max(n) AS last, count(*) AS catalogs
+            FROM islands GROUP BY coin_id, symbol, name, island)
+SELECT coin_id, f.response_id AS first_response_id, symbol, name, f.requested_at AS valid_from, e.requested_at AS valid_to, catalogs
+FROM periods p JOIN cats f ON f.n = p.first LEFT JOIN cats e ON e.n = p.last + 1
+"""
+
+PRICE_RISK_PROFILE_SQL = f"""
+WITH closes AS (
+  SELECT 'gold_price' AS target, CAST(NULL AS VARCHAR) AS symbol, day, last_usd AS close FROM ({GOLD_DAILY_SUMMARY_SQL}) WHERE last_usd > 0
+  UNION ALL SELECT 'crypto_price', symbol, day, close FROM ({DAILY_COIN_OHLC_SQL}) WHERE close > 0),
+units AS (SELECT target, symbol, day, CAST(close * 100000000 AS DOUBLE) AS close FROM closes),
+changes AS (SELECT target, symbol, ln(close / lag(close) OVER (PARTITION BY target, symbol ORDER BY day)) AS change FROM units),
+swings AS (SELECT target, symbol, count(*) AS days, CASE WHEN count(change) > 1 THEN stddev_samp(change) END AS volatility
+           FROM changes GROUP BY target, symbol),
+falls AS (SELECT a.target, a.symbol, a.day AS peak_day, b.day AS trough_day, (a.close - b.close) / a.close AS fall
+          FROM units a JOIN units b ON a.target = b.target AND a.symbol IS NOT DISTINCT FROM b.symbol AND a.day < b.day AND b.close < a.close),
+worst AS (SELECT DISTINCT ON (target, symbol) * FROM falls ORDER BY target, symbol, fall DESC, trough_day, peak_day DESC)
+SELECT s.target, s.symbol, days, volatility, coalesce(fall, 0) * 100 AS max_fall_pct, peak_day, trough_day
+FROM swings s LEFT JOIN worst w ON s.target = w.target AND s.symbol IS NOT DISTINCT FROM w.symbol
+"""
