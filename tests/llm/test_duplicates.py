@@ -1,5 +1,6 @@
 import random
 
+from tidemark.llm import near_duplicates
 from tidemark.llm.near_duplicates import near_duplicate_groups
 from tidemark.llm.substring_dedup import remove_repeated_passages
 
@@ -74,6 +75,26 @@ def test_near_duplicate_groups_equal_brute_force(spark):
     assert got == near_groups(rows)
 
 
+def test_nodes_too_large_to_compare_lose_few_links(spark, monkeypatch):
+    """Pages of one made-up template that are just not alike enough, with a near copy of every fourth."""
+    monkeypatch.setattr(near_duplicates, "_NODE", 60)
+    monkeypatch.setattr(near_duplicates, "_CHUNK", 50)
+    rng, rows = random.Random(9), []
+    template = [f"t{i}" for i in range(170)]
+    for i in range(400):
+        own = [f"p{i}x{j}" for j in range(40)]
+        rows.append((i, " ".join(template + own)))
+        if i % 4 == 0:
+            own[rng.randrange(40)] = "changed"
+            rows.append((1000 + i, " ".join(template + own)))
+    expected = near_groups(rows)
+    got = {r.doc_id: r.component_id for r in near_duplicate_groups(frame(spark, rows)).collect()}
+    linked = [d for d, (_, root, _) in expected.items() if root != d]
+    assert len(linked) == 100
+    assert sum(got[d] == expected[d][1] for d in linked) >= 95
+    assert all(got[d] in (d, expected[d][1]) for d in got)
+
+
 def test_empty_tables(spark):
     assert remove_repeated_passages(frame(spark, [])).count() == 0
     assert near_duplicate_groups(frame(spark, [])).count() == 0

@@ -6,11 +6,14 @@ larger ones branch on, three ways by two tokens each: at the threshold, enough p
 of the ways that depth costs little recall, while less similar documents part quickly.
 Candidate links are then confirmed on the full sets.
 
-Documents with equal sets count once. Links to the first document of each node are confirmed before any
-others, so near copies are connected early and their nodes need no further comparing, however large the
-group. What is left to compare are documents that are not connected yet. A node looks at their minwise
-tokens first, then at the full sets of those that could be linked, and returns only links that connect
-something new: rows grow with the documents, not with their pairs.
+Documents with equal sets count once. Each document is first linked with one that leads most of its nodes,
+so near copies are connected early and their nodes need no further comparing, however large the group. What
+is left to compare are documents that are not connected yet. A node looks at their minwise tokens first,
+then at the full sets of those that could be linked, and returns only links that connect something new: rows
+grow with the documents, not with their pairs.
+
+Documents that are alike on average, such as pages filled in from one template, take the same branches and
+would only be copied from level to level. A large node compares each of these with all others and takes it out.
 """
 
 from __future__ import annotations
@@ -24,13 +27,14 @@ from .components import connected_components
 from .store import stored
 from .words import mix, slices, split_words, window_hash, word_sums
 
-_TOKENS = 96  # minwise tokens per document: the first _TREES open a tree each, the others branch
+_TOKENS = 96  # minwise tokens per document: the first _TREES open a tree each, the others branch. One byte of each is kept
 _TREES = 10
 _FACTORS = mix(np.arange(1000, 1000 + _TOKENS, dtype=np.uint64)) | np.uint64(1)
 _NODE = 2000  # unconnected documents that a node compares exhaustively
 _CHUNK = 500
 _CHUNK_SHINGLES = 200_000  # of full sets that are compared with others at once
-_PIVOTS = 8  # documents that a node with more of them first compares with all others
+_PIVOTS = 8  # documents that a larger node first compares with all others
+_ALIKE = 0.5  # mean share of tokens in common with the pivots from which on a document is taken out
 
 
 def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -51,47 +55,75 @@ def _signatures(width: int):
         for batch in slices(batches):
             shingles, sizes = _shingles(batch.column("text"), width)
             full = np.flatnonzero(sizes)
-            tokens = np.zeros((len(sizes), _TOKENS), np.uint32)
+            opening, tokens = np.zeros((len(sizes), _TREES), np.uint32), np.zeros((len(sizes), _TOKENS), np.uint8)
             one, two = np.zeros(len(sizes), np.uint64), np.zeros(len(sizes), np.uint64)
             if len(full):
                 at = (np.cumsum(sizes) - sizes)[full]
                 one[full] = np.add.reduceat(mix(shingles), at)
                 two[full] = np.add.reduceat(mix(shingles ^ np.uint64(0xA5A5A5A5)), at)
                 for j, factor in enumerate(_FACTORS):
-                    tokens[full, j] = np.minimum.reduceat(shingles * factor, at) >> np.uint64(32)
+                    least = np.minimum.reduceat(shingles * factor, at)
+                    tokens[full, j] = mix(least)
+                    if j < _TREES:
+                        opening[full, j] = least >> np.uint64(32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes), pa.array(one.view(np.int64)), pa.array(two.view(np.int64)),
-                 pa.array([t.tobytes() for t in tokens], pa.binary())],
-                ["doc_id", "n_shingles", "set_a", "set_b", "tokens"])
+                 *[pa.array([t.tobytes() for t in part], pa.binary()) for part in (opening, tokens)]],
+                ["doc_id", "n_shingles", "set_a", "set_b", "opening", "tokens"])
     return run
 
 
-def _branch(first: bool):
-    """One row for each branch that a document takes: all trees at first, later three per node."""
-    def run(batches):
-        for batch in batches:
-            n = batch.num_rows
-            tokens = np.frombuffer(b"".join(batch.column("tokens").to_pylist()), np.uint32).reshape(n, _TOKENS)
-            if first:
-                node, choice = np.zeros((n, 1), np.uint64), np.arange(_TREES)[None, :].repeat(n, 0)
-                taken = tokens[:, :_TREES].astype(np.uint64)
-            else:
-                node = np.asarray(batch.column("node")).view(np.uint64)[:, None]
-                picks = mix(node * np.uint64(8) + np.arange(6, dtype=np.uint64)) % np.uint64(_TOKENS - _TREES)
-                picks = np.take_along_axis(tokens, _TREES + picks.astype(np.int64), 1).astype(np.uint64)
-                choice, taken = np.arange(3)[None, :], picks[:, ::2] << np.uint64(32) | picks[:, 1::2]
-            child = mix(node * np.uint64(31) + mix(taken + np.uint64(1)) + choice.astype(np.uint64))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(child.view(np.int64).ravel()),
-                 batch.column("doc_id").take(pa.array(np.repeat(np.arange(n), child.shape[1])))], ["node", "doc_id"])
-    return run
+def _matrix(column: pa.Array, kind: type) -> np.ndarray:
+    """One row of numbers for each binary value."""
+    return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(len(column), -1)
+
+
+def _children(node: np.ndarray, taken: np.ndarray, docs: pa.Array) -> pa.RecordBatch:
+    """One row for each branch that a document takes."""
+    child = mix(node * np.uint64(31) + mix(taken + np.uint64(1)) + np.arange(taken.shape[1], dtype=np.uint64))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(child.view(np.int64).ravel()), docs.take(pa.array(np.repeat(np.arange(len(docs)), taken.shape[1])))], ["node", "doc_id"])
+
+
+def _open_trees(batches):
+    for batch in batches:
+        if batch.num_rows:
+            yield _children(np.zeros((batch.num_rows, 1), np.uint64), _matrix(batch.column("opening"), np.uint32).astype(np.uint64),
+                            batch.column("doc_id"))
+
+
+def _branch(batches):
+    """Three ways on from each node, by two tokens each."""
+    for batch in batches:
+        if batch.num_rows:
+            tokens = _matrix(batch.column("tokens"), np.uint8)
+            node = np.asarray(batch.column("node")).view(np.uint64)[:, None]
+            picks = mix(node * np.uint64(8) + np.arange(6, dtype=np.uint64)) % np.uint64(_TOKENS - _TREES)
+            picks = np.take_along_axis(tokens, _TREES + picks.astype(np.int64), 1).astype(np.uint64)
+            yield _children(node, picks[:, ::2] << np.uint64(8) | picks[:, 1::2], batch.column("doc_id"))
+
+
+def _rate(batches):
+    """Each document's mean share of tokens in common with its node's pivots, and its nearest pivot outside its group."""
+    for batch in batches:
+        rows = batch.select(["node", "doc_id", "label"]).to_pydict()
+        tokens, means, nearest, share = _matrix(batch.column("tokens"), np.uint8), [], [], []
+        for own, doc, label, pivots in zip(tokens, rows["doc_id"], rows["label"], batch.column("pivots").to_pylist()):
+            pivots = [p for p in pivots if p["doc_id"] != doc]
+            common = [(np.frombuffer(p["tokens"], np.uint8) == own).mean() for p in pivots]
+            best = max(((c, p["doc_id"]) for c, p in zip(common, pivots) if p["label"] != label), default=(0.0, doc))
+            means.append(np.mean(common) if common else 0.0)
+            share.append(best[0])
+            nearest.append(best[1])
+        yield pa.RecordBatch.from_pydict({"node": rows["node"], "doc_id": rows["doc_id"], "alike": pa.array(means, pa.float64()),
+                                          "pivot": pa.array(nearest, pa.int64()), "share": pa.array(share, pa.float64())})
 
 
 def _compare_tokens(least: float):
     """Documents of each node that may be linked with one they are not connected to yet."""
     def arrays(members):
         return (*(np.array([m[c] for m in members]) for c in ("doc_id", "label")),
-                np.frombuffer(b"".join(m["tokens"] for m in members), np.uint32).reshape(len(members), -1))
+                np.frombuffer(b"".join(m["tokens"] for m in members), np.uint8).reshape(len(members), -1))
 
     def run(batches):
         for batch in batches:
@@ -141,22 +173,6 @@ def _compare_sets(percent: int):
     return run
 
 
-def _alike(least: float):
-    """Keep pairs whose signatures agree often enough."""
-    def run(batches):
-        for batch in batches:
-            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(-1, _TOKENS) for c in ("x", "y"))
-            yield batch.select(["a", "b"]).filter(pa.array((x == y).mean(1) >= least))
-    return run
-
-
-def _likely(pairs: DataFrame, signatures: DataFrame, least: float) -> DataFrame:
-    x = signatures.select(F.col("doc_id").alias("a"), F.col("tokens").alias("x"))
-    y = signatures.select(F.col("doc_id").alias("b"), F.col("tokens").alias("y"))
-    return (pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct()
-            .join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(_alike(least), "a long, b long"))
-
-
 def _shared_nodes(rows: DataFrame) -> DataFrame:
     """Rows of nodes with at least two documents, with the node's size and first document."""
     rows = stored(rows)
@@ -164,11 +180,14 @@ def _shared_nodes(rows: DataFrame) -> DataFrame:
     return stored(rows.join(sizes, "node"))
 
 
-def _pivot_pairs(rows: DataFrame) -> DataFrame:
-    """Each document with a few arbitrary ones of its node that it is not connected to."""
+def _rated(rows: DataFrame, signatures: DataFrame) -> DataFrame:
+    """``rows`` of large nodes with what ``_rate`` finds. Pivots are a few arbitrary documents of each node."""
     picks = [F.min_by(F.struct("doc_id", "label"), F.xxhash64("doc_id", "node", F.lit(i))) for i in range(_PIVOTS)]
-    pivots = rows.groupBy("node").agg(F.array_distinct(F.array(*picks)).alias("p")).select("node", F.inline("p").alias("a", "other"))
-    return rows.join(pivots, "node").where("label != other").select("a", F.col("doc_id").alias("b"))
+    pivots = (rows.groupBy("node").agg(F.array_distinct(F.array(*picks)).alias("p")).select("node", F.inline("p"))
+              .join(signatures, "doc_id").groupBy("node").agg(F.collect_list(F.struct("doc_id", "label", "tokens")).alias("pivots")))
+    found = rows.join(signatures, "doc_id").join(pivots, "node").select("node", "doc_id", "label", "tokens", "pivots").mapInArrow(
+        _rate, "node long, doc_id long, alike double, pivot long, share double")
+    return stored(found)
 
 
 def _labelled(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -188,6 +207,14 @@ def _chunks(parts: Column) -> Column:
     return F.pmod(F.xxhash64("doc_id"), F.greatest(F.lit(1), F.ceil(parts))).alias("chunk")
 
 
+def _candidates(few: DataFrame, members: DataFrame, signatures: DataFrame, least: float) -> DataFrame:
+    """Documents of each node that may be linked, comparing those in ``few`` with all ``members`` of it."""
+    member = F.collect_list(F.struct("doc_id", "label", "tokens"))
+    few = few.join(signatures, "doc_id").groupBy("node", _chunks(F.col("others") / _NODE)).agg(member.alias("few")).drop("chunk")
+    return stored(members.join(signatures, "doc_id").groupBy("node", _chunks(F.col("n") / _CHUNK)).agg(member.alias("members")).join(few, "node")
+                  .select("node", "few", "members").mapInArrow(_compare_tokens(least), "node long, doc_id long").distinct())
+
+
 def _connect(rows: DataFrame, links: DataFrame, confirmed, signatures: DataFrame, sets, percent: int, least: float) -> DataFrame:
     """Roots of all connected documents, following the trees down until every node is compared."""
     def joined(new: DataFrame) -> DataFrame:
@@ -195,27 +222,31 @@ def _connect(rows: DataFrame, links: DataFrame, confirmed, signatures: DataFrame
         return connected_components(roots.select(F.col("doc_id").alias("a"), F.col("root").alias("b")).unionByName(new))
 
     roots, found = connected_components(links), []
+    signatures = signatures.select("doc_id", "n_shingles", "tokens")
     while True:
         rows = _labelled(rows, roots)
-        member = F.collect_list(F.struct("doc_id", "label", "tokens"))
-        ready = rows.where(F.col("others") <= _NODE).join(signatures, "doc_id")
-        few = ready.where("label != main").groupBy("node").agg(member.alias("few"))
-        found.append(stored(ready.groupBy("node", _chunks(F.col("n") / _CHUNK)).agg(member.alias("members")).join(few, "node")
-                            .select("node", "few", "members").mapInArrow(_compare_tokens(least), "node long, doc_id long").distinct()))
+        ready = rows.where(F.col("others") <= _NODE)
+        found.append(_candidates(ready.where("label != main"), ready, signatures, least))
         many = rows.where(F.col("others") > _NODE)
         if many.isEmpty():
             break
-        new = confirmed(_likely(_pivot_pairs(many), signatures, least + 0.2))
+        rated = _rated(many, signatures)
+        new = confirmed(rated.where((F.col("share") >= least + 0.2) & (F.col("pivot") != F.col("doc_id")))
+                        .select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")).distinct())
         if not new.isEmpty():
             roots = joined(new)
-        rows = _shared_nodes(many.join(signatures, "doc_id").select("node", "doc_id", "tokens")
-                             .mapInArrow(_branch(False), "node long, doc_id long"))
+            many = _labelled(many.select("node", "doc_id"), roots)
+        # One group's documents need no comparing among each other, so the largest group's branch on for the rest.
+        out = stored(many.where("label != main").join(rated.where(F.col("alike") >= _ALIKE).select("node", "doc_id"), ["node", "doc_id"]))
+        found.append(_candidates(out, many.join(out.select("node").distinct(), "node", "left_semi"), signatures, least))
+        rows = _shared_nodes(many.join(out, ["node", "doc_id"], "left_anti").join(signatures, "doc_id")
+                             .select("node", "doc_id", "tokens").mapInArrow(_branch, "node long, doc_id long"))
     alike = found[0]
     for more in found[1:]:
         alike = alike.unionByName(more)
     alike = _labelled(alike, roots)
     sizes = alike.join(signatures, "doc_id").groupBy("node").agg((F.sum("n_shingles") / _CHUNK_SHINGLES).alias("parts"))
-    full = alike.join(sizes, "node").join(sets(alike.select("doc_id").distinct()), "doc_id")
+    full = alike.join(sizes, "node").join(stored(sets(alike.select("doc_id").distinct())), "doc_id")
     member = F.collect_list(F.struct("doc_id", "label", "shingles"))
     few, members = (part.groupBy("node", _chunks(F.col("parts"))).agg(member.alias(name)).drop("chunk")
                     for part, name in ((full.where("label != main"), "few"), (full, "members")))
@@ -235,15 +266,22 @@ def _full_sets(width: int):
 
 
 def _confirm(percent: int):
+    """Links between documents and the one before them that ``leads``, by their full sets."""
     def run(batches):
+        lead, first = None, None
         for batch in batches:
-            same = []
-            for x, y in zip(batch.column("x"), batch.column("y")):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = np.sort(np.concatenate([x, y]))
+            pairs = []
+            for a, doc, leads, shingles in zip(*(batch.column(c) for c in ("a", "doc_id", "leads", "shingles"))):
+                own = np.frombuffer(shingles.as_buffer(), np.uint64)
+                if leads.as_py():
+                    lead, first = a.as_py(), own.copy()
+                    continue
+                both = np.sort(np.concatenate([first, own]))
                 common = int((both[1:] == both[:-1]).sum())
-                same.append(100 * common >= percent * (len(both) - common))
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(same, pa.bool_()))
+                if 100 * common >= percent * (len(both) - common):
+                    pairs.append((lead, doc.as_py()))
+            if pairs:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.array(pairs, np.int64).T], ["a", "b"])
     return run
 
 
@@ -257,24 +295,32 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) ->
     """
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     every = stored(texts.mapInArrow(
-        _signatures(width), "doc_id long, n_shingles long, set_a long, set_b long, tokens binary"))
+        _signatures(width), "doc_id long, n_shingles long, set_a long, set_b long, opening binary, tokens binary"))
     same = ["set_a", "set_b", "n_shingles"]
     firsts = stored(every.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_doc")))
-    unique = stored(every.join(firsts.select(F.col("first_doc").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "n_shingles", "tokens"))
+    unique = stored(every.join(firsts.select(F.col("first_doc").alias("doc_id")), "doc_id", "left_semi")
+                    .select("doc_id", "n_shingles", "opening", "tokens"))
 
     def sets(needed: DataFrame) -> DataFrame:
-        return stored(texts.join(needed, "doc_id", "left_semi").mapInArrow(_full_sets(width), "doc_id long, shingles binary"))
+        return texts.join(needed, "doc_id", "left_semi").mapInArrow(_full_sets(width), "doc_id long, shingles binary")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
+        """Those of ``pairs`` that are linked. The set of ``a`` goes once to each chunk of the documents paired with it."""
         pairs = stored(pairs)
-        full = sets(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-        x = full.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
-        y = full.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
-        return stored(pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(_confirm(percent), "a long, b long"))
+        parts = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / _CHUNK).alias("parts"))
+        others = pairs.join(parts, "a").select("a", F.pmod(F.xxhash64("b"), "parts").alias("chunk"), F.col("b").alias("doc_id"), F.lit(False).alias("leads"))
+        leads = parts.select("a", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("chunk"),
+                             F.col("a").alias("doc_id"), F.lit(True).alias("leads"))
+        wanted = stored(others.unionByName(leads))
+        return stored(wanted.join(sets(wanted.select("doc_id").distinct()), "doc_id").repartition("a", "chunk")
+                      .sortWithinPartitions("a", "chunk", F.desc("leads")).select("a", "doc_id", "leads", "shingles")
+                      .mapInArrow(_confirm(percent), "a long, b long"))
 
     least = percent / 100 - 0.25  # over five standard errors below the threshold
-    rows = _shared_nodes(unique.mapInArrow(_branch(True), "node long, doc_id long"))
-    links = confirmed(_likely(rows.select(F.col("lead").alias("a"), F.col("doc_id").alias("b")), unique, least))
+    rows = _shared_nodes(unique.select("doc_id", "opening").mapInArrow(_open_trees, "node long, doc_id long"))
+    led = rows.where("lead != doc_id").groupBy("doc_id", "lead").agg(F.count(F.lit(1)).alias("times"))
+    most = led.groupBy("doc_id").agg(F.max(F.struct("times", (-F.col("lead")).alias("least"))).alias("m")).where(F.col("m.times") >= _TREES * (least - 0.2))
+    links = confirmed(most.select((-F.col("m.least")).alias("a"), F.col("doc_id").alias("b")))
     roots = _connect(rows, links, confirmed, unique, sets, percent, least)
 
     groups = firsts.join(roots.withColumnRenamed("doc_id", "first_doc"), "first_doc", "left")
