@@ -231,7 +231,7 @@ def _connect(rows: DataFrame, links: DataFrame, confirmed, signatures: DataFrame
         if many.isEmpty():
             break
         rated = _rated(many, signatures)
-        new = confirmed(rated.where((F.col("share") >= least + 0.2) & (F.col("pivot") != F.col("doc_id")))
+        new = confirmed(rated.where((F.col("share") >= least + 0.13) & (F.col("pivot") != F.col("doc_id")))
                         .select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")).distinct())
         if not new.isEmpty():
             roots = joined(new)
@@ -316,10 +316,10 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) ->
                       .sortWithinPartitions("a", "chunk", F.desc("leads")).select("a", "doc_id", "leads", "shingles")
                       .mapInArrow(_confirm(percent), "a long, b long"))
 
-    least = percent / 100 - 0.25  # over five standard errors below the threshold
+    least = percent / 100 - 0.18  # four standard errors below the threshold
     rows = _shared_nodes(unique.select("doc_id", "opening").mapInArrow(_open_trees, "node long, doc_id long"))
     led = rows.where("lead != doc_id").groupBy("doc_id", "lead").agg(F.count(F.lit(1)).alias("times"))
-    most = led.groupBy("doc_id").agg(F.max(F.struct("times", (-F.col("lead")).alias("least"))).alias("m")).where(F.col("m.times") >= _TREES * (least - 0.2))
+    most = led.groupBy("doc_id").agg(F.max(F.struct("times", (-F.col("lead")).alias("least"))).alias("m")).where(F.col("m.times") >= _TREES * (least - 0.25))
     links = confirmed(most.select((-F.col("m.least")).alias("a"), F.col("doc_id").alias("b")))
     roots = _connect(rows, links, confirmed, unique, sets, percent, least)
 
