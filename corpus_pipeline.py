@@ -28,8 +28,11 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Cut passages that an earlier document has; documents of which nothing is left go."""
-    kept = remove_repeated_passages(docs).where("n_removed < n_words").select("doc_id", "text")
+    """Cut passages that an earlier document has; documents of which nothing is left go.
+
+    Repeated rows of one document stay as many as they are.
+    """
+    kept = remove_repeated_passages(docs).where("n_removed < n_words").select("doc_id", "text").dropDuplicates(["doc_id"])
     return (docs.drop("text", "n_chars").join(kept, "doc_id").withColumn("n_chars", F.length("text").cast("long"))
             .select(docs.columns))
 
