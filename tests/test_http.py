@@ -1,4 +1,7 @@
 import datetime as dt
+import os
+
+import pytest
 
 from tidemark.sources.http import fetch_responses
 
@@ -45,3 +48,31 @@ def test_headers_and_parameters_are_sent_but_not_landed(spark):
                            params={"crypto": {"ids": "btc,eth"}}).collect()
     assert {(r.url, r.status) for r in rows} == {("http://gold?a=1", 200), ("http://coins?a=1", 200)}
     assert "made-up-token" not in str(rows)
+
+
+class CutOff:
+    """Made-up transport for the test: notes what is sent, and ends the task at one url until told otherwise."""
+
+    def __init__(self, log, stop_at=None):
+        self.log, self.stop_at = log, stop_at
+
+    def __call__(self, url, timeout, headers):
+        if url == self.stop_at:
+            raise SystemError("the task is lost")
+        with open(self.log, "a") as file:
+            file.write(url + "\n")
+        return (503, "busy", "HTTP 503") if url == "u1" else (200, f'{{"of": "{url}"}}', None)
+
+
+def test_landed_attempts_are_not_sent_again(spark, workdir):
+    requests = spark.createDataFrame([(i, 10, "gold", f"u{i}") for i in range(4)],
+                                     "request_id long, run_id long, endpoint string, url string")
+    log, landing = os.path.join(workdir, "sent"), os.path.join(workdir, "landing")
+    with pytest.raises(Exception, match="the task is lost"):
+        fetch_responses(requests, CutOff(log, "u3"), attempts=2, concurrency=1, landing=landing)
+    rows = fetch_responses(requests, CutOff(log), attempts=2, concurrency=1, landing=landing).collect()
+    assert sorted(open(log).read().split()) == ["u0", "u1", "u1", "u2", "u3"]
+    assert sorted((r.url, r.attempt, r.status, r.body) for r in rows) == [
+        ("u0", 1, 200, '{"of": "u0"}'), ("u1", 1, 503, "busy"), ("u1", 2, 503, "busy"),
+        ("u2", 1, 200, '{"of": "u2"}'), ("u3", 1, 200, '{"of": "u3"}')]
+    assert all(r.requested_at <= r.landed_at for r in rows)

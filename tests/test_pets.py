@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.operators import pets as ops
 from tidemark.plans import pets as jobs
@@ -72,3 +73,20 @@ def test_given_rows_take_defaults_or_nothing_is_written(spark, workdir):
     assert [r.name for r in spark.read.parquet(f"{workdir}/pet.parquet").collect()] == ["Max "] * 3
     prices = insert_given_rows(spark, workdir, "gold_price", [{}, {}]).collect()
     assert prices[0].created_at == prices[1].created_at is not None and prices[0].price_usd is None
+
+
+def test_given_rows_of_a_frame(spark, workdir):
+    pet = {"name": "Max ", "pet_type": "Dog", "birth_date": dt.date(2018, 7, 5), "owner": "Jane"}
+    insert_given_rows(spark, workdir, "pet", [pet])
+    born = F.date_add(F.lit(dt.date(2020, 1, 1)), F.col("id").cast("int"))
+    many = spark.range(1000).repartition(7).select(born.alias("birth_date"), F.lit("Cat").alias("pet_type"),
+                                                   F.lit("Mia").alias("name"), F.col("id").cast("string").alias("owner"))
+    for bad in (many.withColumn("owner", F.expr("nullif(owner, '500')")), many.drop("name"), many.withColumn("colour", F.lit("red"))):
+        with pytest.raises(ValueError):
+            insert_given_rows(spark, workdir, "pet", bad)
+    insert_given_rows(spark, workdir, "pet", many)
+    rows = spark.read.parquet(f"{workdir}/pet.parquet").where("name = 'Mia'").orderBy("pet_id").collect()
+    assert [(r.pet_id, r.owner) for r in rows] == [(i + 2, str(i)) for i in range(1000)]
+    assert spark.read.parquet(f"{workdir}/pet.parquet").count() == 1001
+    price = insert_given_rows(spark, workdir, "gold_price", spark.createDataFrame([("1.50",)], "price_usd string")).first()
+    assert (price.id, str(price.price_usd)) == (1, "1.50") and price.created_at is not None

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import appends, catalog, conversion, health, price_risk, price_trends, prices, reports
+from ..operators import appends, catalog, conversion, forecast, health, price_risk, price_trends, prices, reports
 from ..operators.positions import current_max_id, with_serial_ids
 from ..schemas import CRYPTO_PRICE, GOLD_PRICE
 from ..session import scratch_path
@@ -198,6 +198,10 @@ def price_risk_profile(spark: SparkSession, root: str) -> DataFrame:
     return price_risk.price_risk_profile(_gold(spark, root), _crypto(spark, root))
 
 
+def price_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.price_forecast(_gold(spark, root), _crypto(spark, root))
+
+
 def price_history_by_day(spark: SparkSession, root: str, history: str | None = None) -> DataFrame:
     """Store both price tables under ``history``, one folder per day, and return each day's rows and summed prices.
 

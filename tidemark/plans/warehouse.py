@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from ..operators.positions import current_max_id
+from ..operators.positions import current_max_id, with_serial_ids
 from ..schemas import TABLES, nullable
 from ..session import materialize
 from ..sources.tables import table_path
@@ -68,8 +68,28 @@ def write_snapshot(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def insert_given_rows(spark: SparkSession, root: str, table: str, rows: Sequence[Mapping]) -> DataFrame:
-    """Append a few rows given for some of a table's columns; the others take their defaults.
+def _whole_rows(given: DataFrame, schema: T.StructType, last: int, now: dt.datetime) -> DataFrame:
+    """Given rows with all columns of the table, checked and without a driver's part in them."""
+    key = schema.names[0]
+    if unknown := set(given.columns) - set(schema.names):
+        raise ValueError(f"there is no column {', '.join(sorted(unknown))}")
+    rows = given if key in given.columns else with_serial_ids(given, given.columns, last, key)
+    if "created_at" in schema.names and "created_at" not in given.columns:
+        rows = rows.withColumn("created_at", F.lit(now).cast("timestamp_ntz"))
+    rows = materialize(rows.select([(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                                    for f in schema.fields]))
+    needed = [f.name for f in schema.fields if not f.nullable]
+    missing = rows.agg(*(F.count_if(F.col(c).isNull()).alias(c) for c in needed)).first().asDict() if needed else {}
+    if any(missing.values()):
+        raise ValueError(f"a value is needed for {', '.join(c for c, n in missing.items() if n)}")
+    return rows
+
+
+def insert_given_rows(spark: SparkSession, root: str, table: str, rows: Sequence[Mapping] | DataFrame) -> DataFrame:
+    """Append rows given for some of a table's columns; the others take their defaults.
+
+    A few rows may be given as mappings, any number as a DataFrame. As those of a DataFrame have no order,
+    their new keys follow the order of their values.
 
     An omitted key (the table's first column) continues after the largest one in the order given, an omitted
     ``created_at`` is the time of the insert, anything else is null. An unknown column, or a null where the
@@ -79,6 +99,10 @@ def insert_given_rows(spark: SparkSession, root: str, table: str, rows: Sequence
     create_table(spark, path, schema)
     key, now = schema.names[0], dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     last = current_max_id(spark.read.parquet(path), key)
+    if isinstance(rows, DataFrame):
+        new = _whole_rows(rows, schema, last, now)
+        append_rows(new, path)
+        return new
     whole = [{key: last + i, **({"created_at": now} if "created_at" in schema.names else {}), **row}
              for i, row in enumerate(rows, 1)]
     for row in whole:
