@@ -2,13 +2,14 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tidemark.llm import jobs
 from tidemark.llm.decontamination import benchmark_matches
 from tidemark.llm.host_rules import judge_documents
-from tidemark.llm.language_model import score_texts
+from tidemark.llm.language_model import Scorer, score_texts, start_vectors, word_classes
 from tidemark.llm.url_filters import host_reputation, judge_urls, matching_rule, url_host, url_path
 
 
@@ -34,6 +35,28 @@ def test_base_score_counts_tokens(spark):
         assert (r.n_tokens, r.n_known) == (len(words[r.doc_id]), sum(counts[w] > 0 for w in words[r.doc_id]))
 
 
+def test_probabilities_of_all_words_sum_to_one():
+    share = 1 / np.arange(1, 3001)
+    group = word_classes(share / share.sum())
+    vectors = start_vectors(np.concatenate([share, np.bincount(group, share)]))
+    vectors += np.random.default_rng(1).normal(0, 1, vectors.shape).astype(np.float32)
+    none = np.zeros(0, np.int64)
+    scorer = Scorer((none, none), (none, none), none, vectors, group)
+    for before in ((5, 2999), (0, 70), (1234, 8)):
+        texts = np.array([(*before, word) for word in range(3000)])
+        logs = scorer.model(texts.ravel(), np.arange(0, 9001, 3)).reshape(-1, 3)[:, 2]
+        assert math.isclose((10 ** logs).sum(), 1, rel_tol=1e-4)
+
+
+def test_words_without_vectors_of_their_own_are_scored(spark):
+    texts = [f"the word{i % 300} of day{i % 7}" for i in range(30_000)]
+    docs = spark.createDataFrame([(i, t, i % 10 == 0) for i, t in enumerate(texts)], "doc_id long, text string, h boolean")
+    few, all_words = (score_texts(docs, F.col("h"), n).where("held_out").agg(F.avg("score"), F.avg("base_score"), F.count("score")).first()
+                      for n in (5, 1000))
+    assert math.isclose(few[1], all_words[1]) and few[2] == all_words[2] == 3000
+    assert few[0] > few[1] and all_words[0] > all_words[1] + 1
+
+
 def test_words_of_one_ending_are_told_apart(spark):
     common = " ".join(f"common{i}" for i in range(90))
     texts = [common, "redab goes bluab stays"] * 3000 + [common] * 1000

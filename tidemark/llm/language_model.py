@@ -1,12 +1,15 @@
 """Log-probabilities of whole texts under a log-bilinear neural language model.
 
-Every word above a count threshold has vectors of its own, so the vocabulary grows with the corpus. Rarer
-words share those of their ending, which says much about language and part of speech; within its ending, such
-a word has its smoothed share of the corpus. The model predicts a word from the two before it: the inner
-product of a context vector and the word's vector, plus a bias. It is trained by noise-contrastive estimation.
-Tasks each learn from their part of the corpus, and the mean of what they learned about a word is kept.
+The most frequent words have vectors of their own, as many as the caller allows. Rarer words share those of
+their ending, which says much about language and part of speech; within its ending, such a word has its smoothed
+share of the corpus. The model predicts a word from the two before it: the inner product of a context vector and
+the word's vector, plus a bias. It is trained by noise-contrastive estimation. Tasks each learn from their part of
+the corpus, and the mean of what they learned about a word is kept.
 
-Counts of all words stay distributed. Tasks know those of the frequent words; the rest of a text's words are
+Words of similar frequency form classes, which have vectors too. A word's probability is that of its class after
+the context, times its own within the class. Both are normalised exactly, over all classes and all words of one.
+
+Counts of all words, however many there are, stay distributed. Tasks know those of the frequent words; the rest of a text's words are
 joined with the counts.
 """
 
@@ -24,13 +27,13 @@ from .words import slices, split_words
 
 _ENDINGS = 48  # ids 1 to 48 are endings and 0 is the end of a text; words with vectors of their own follow
 _LEAST_COUNT = 50  # of words with vectors of their own
+_CLASSES = 128
 _SIZE = 16  # of the vectors; the last number is a word's bias
 _NOISE = 25  # noise words for each real one
-_FREQUENT, _DRAWN = 64, 64  # sums over all words take the most frequent one by one; drawn ones stand for the rest
-_SUMMED = 256  # drawn words when scores are normalised
+_FREQUENT, _DRAWN = 32, 32  # noise takes the most frequent words one by one; drawn ones stand for the rest
 _END = 1  # stands for the end of a text among word hashes
 _SMOOTH = 0.1
-_HEAD = 300_000  # frequent words whose counts every task holds, at least
+_HEAD = 300_000  # frequent words whose counts every task holds
 _BLOCKS = 64
 _WORDS_HELD = 2_000_000
 
@@ -115,20 +118,42 @@ def start_vectors(share: np.ndarray) -> np.ndarray:
     return vectors
 
 
-def learn(vectors: np.ndarray, squares: np.ndarray, share: np.ndarray, one: np.ndarray, two: np.ndarray, word: np.ndarray,
-          some: tuple[np.ndarray, np.ndarray], rate: float = 0.1) -> None:
-    """One step of noise-contrastive estimation on tokens ``word`` after ``one`` and ``two``.
+def word_classes(share: np.ndarray) -> np.ndarray:
+    """The class of each word: neighbours by frequency, few frequent words or many rare ones in each."""
+    order = np.argsort(-share, kind="stable")
+    sums = np.cumsum(np.sqrt(share[order], dtype=np.float64))
+    group = np.empty(len(share), np.int64)
+    group[order] = np.minimum(sums / sums[-1] * _CLASSES, _CLASSES - 1)
+    return np.unique(group, return_inverse=True)[1]
+
+
+def _contrast(vectors: np.ndarray, squares: np.ndarray, share: np.ndarray, hidden: np.ndarray, word: np.ndarray,
+              some: tuple[np.ndarray, np.ndarray], rate: float) -> np.ndarray:
+    """Tell ``word`` from noise after ``hidden``; returns the gradient of ``hidden``.
 
     ``some`` words, each with the share of the noise that it stands for, serve all tokens.
     """
     noise, mass = some
-    hidden, target, other = _hidden(vectors, one, two), vectors[0][word], vectors[0][noise]
+    target, other = vectors[word], vectors[noise]
     offset = np.log(_NOISE * share)
     real = 1 / (1 + np.exp(np.einsum("ij,ij->i", hidden, target) - offset[word]))[:, None]  # how far from sure that it is data
     false = -_NOISE * mass / (1 + np.exp(offset[noise] - hidden @ other.T))
     back = real * target + false @ other
+    _climb(vectors, squares, np.concatenate([word, noise]), np.concatenate([real * hidden, false.T @ hidden]), rate)
+    return back
+
+
+def learn(vectors: np.ndarray, squares: np.ndarray, share: np.ndarray, group: np.ndarray, one: np.ndarray, two: np.ndarray,
+          word: np.ndarray, some: tuple[np.ndarray, np.ndarray], rate: float = 0.1) -> None:
+    """One step of noise-contrastive estimation on tokens ``word`` after ``one`` and ``two``, and on their classes.
+
+    The vectors and shares of the classes follow those of the words.
+    """
+    hidden, n = _hidden(vectors, one, two), len(group)
+    back = _contrast(vectors[0][:n], squares[0][:n], share[:n], hidden, word, some, rate)
+    classes = np.arange(len(share) - n), share[n:]
+    back += _contrast(vectors[0][n:], squares[0][n:], share[n:], hidden, group[word], classes, rate)
     back[:, -1] = 0
-    _climb(vectors[0], squares[0], np.concatenate([word, noise]), np.concatenate([real * hidden, false.T @ hidden]), rate)
     _climb(vectors[1], squares[1], one, back, rate)
     _climb(vectors[2], squares[2], two, back, rate)
 
@@ -147,7 +172,8 @@ def stand_ins(share: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def _train(shared, step: int = 1024):
     def run(batches):
-        own, share = shared.value
+        own, share, group = shared.value
+        n = len(group)
         start = start_vectors(share)
         vectors, squares = start.copy(), np.zeros(start.shape[:2], np.float32)
         seen, random = np.zeros(len(share), np.int64), np.random.default_rng(7)
@@ -155,13 +181,13 @@ def _train(shared, step: int = 1024):
             hashes, ending, offsets = _tokens(batch.column("text"))
             ids = _ids_of(hashes, ending, own)
             one, two = _contexts(ids, offsets)
-            seen += np.bincount(ids, minlength=len(seen))
+            seen += np.bincount(ids, minlength=len(seen)) + np.bincount(n + group[ids], minlength=len(seen))
             parts = np.array_split(random.permutation(len(ids)), -(-len(ids) // step))
-            words, mass = stand_ins(share, random.random(_DRAWN * len(parts)))
-            often = min(_FREQUENT, len(share))
+            words, mass = stand_ins(share[:n], random.random(_DRAWN * len(parts)))
+            often = min(_FREQUENT, n)
             for part, drawn in zip(parts, words[often:].reshape(len(parts), -1)):
                 some = np.concatenate([words[:often], drawn]), np.concatenate([mass[:often], mass[often:][:len(drawn)] * len(parts)])
-                learn(vectors, squares, share, one[part], two[part], ids[part], some)
+                learn(vectors, squares, share, group, one[part], two[part], ids[part], some)
         if seen.any():
             change = np.array_split((vectors - start).astype(np.float16), _BLOCKS, axis=1)
             yield pa.RecordBatch.from_arrays(
@@ -186,32 +212,41 @@ def _mean_change(batches):
             ["block", "change"])
 
 
-def _log_sums(hidden: np.ndarray, some: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """Logarithm of the summed exponential scores of all words, from ``some`` words' vectors and log-weights."""
-    return np.log(np.exp(hidden @ some[0].T + some[1]).sum(1))
-
-
-def _some_words(vectors: np.ndarray, share: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    words, mass = stand_ins(share, (np.arange(_SUMMED) + 0.5) / _SUMMED)
-    return vectors[0][words], np.log(mass / share[words])
+def _log_share(hidden: np.ndarray, vectors: np.ndarray, place: np.ndarray | int) -> np.ndarray:
+    """Logarithm of the probability of the vector at ``place`` among all ``vectors``."""
+    scores = hidden @ vectors.T
+    scores -= scores.max(1, keepdims=True)
+    return scores[np.arange(len(scores)), place] - np.log(np.exp(scores).sum(1))
 
 
 @dataclass
-class _Scorer:
+class Scorer:
     own: tuple[np.ndarray, np.ndarray]
     head: tuple[np.ndarray, np.ndarray]
     ending_total: np.ndarray  # log10 of each ending's smoothed size
     vectors: np.ndarray
-    some: tuple[np.ndarray, np.ndarray]
+    group: np.ndarray
+
+    def __post_init__(self):
+        order = np.argsort(self.group, kind="stable")
+        self.bounds = np.searchsorted(self.group[order], np.arange(self.group.max() + 2))
+        self.place = np.empty(len(order), np.int64)
+        self.place[order] = np.arange(len(order)) - self.bounds[self.group[order]]
+        self.members = self.vectors[0][order]
 
     def model(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Log10-probability of each id after the two before it."""
         one, two = _contexts(ids, offsets)
-        out = np.empty(len(ids))
-        for a in range(0, len(ids), 8192):
-            part = slice(a, a + 8192)
-            hidden = _hidden(self.vectors, one[part], two[part])
-            out[part] = np.einsum("ij,ij->i", hidden, self.vectors[0][ids[part]]) - _log_sums(hidden, self.some)
+        out, group = np.empty(len(ids)), self.group[ids]
+        order = np.argsort(group, kind="stable")
+        cuts = np.searchsorted(group[order], np.arange(len(self.bounds)))
+        for c in np.flatnonzero(np.diff(cuts)):
+            for a in range(cuts[c], cuts[c + 1], 4096):
+                part = order[a:min(a + 4096, cuts[c + 1])]
+                hidden = _hidden(self.vectors, one[part], two[part])
+                out[part] = _log_share(hidden, self.vectors[0][len(self.group):], c)
+                if self.bounds[c + 1] - self.bounds[c] > 1:
+                    out[part] += _log_share(hidden, self.members[self.bounds[c]:self.bounds[c + 1]], self.place[ids[part]])
         return out / np.log(10)
 
     def __call__(self, batches):
@@ -231,42 +266,44 @@ class _Scorer:
                 ["doc_id", "held_out", "n_tokens", "n_known", "logs", "model", "rare"])
 
 
-def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, most_words: int = 32_768) -> DataFrame:
     """Score every text under a model of those where the boolean column ``held_out`` is false.
 
     Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``. Tokens are the words,
     A to Z in lower case, and one end. ``base_score`` takes each token for itself, by its smoothed count;
     ``score`` is the model's log10-probability of the text. A null text is empty, which is its end alone.
+    At most ``most_words`` words, the most frequent, have vectors of their own (200 bytes each, in every task). All
+    words are counted, learned from and scored, whatever that number is.
     Ids should be unique; rows that share one are scored one by one.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), held_out.alias("held_out"))
     seen = texts.where("NOT held_out").select("text")
     counts = stored(seen.mapInArrow(_count_words, "word long, ending int, n long").groupBy("word", "ending").agg(F.sum("n").alias("n")))
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("words"),
-                       F.count_if(F.col("n") >= _LEAST_COUNT).alias("own")).first()
-    head = counts.orderBy(F.desc("n"), "word").limit(max(_HEAD, total.own + 1)).toPandas()
-    rest = head[(head["word"] != _END) & (head["n"] >= _LEAST_COUNT)]
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("words")).first()
+    head = counts.orderBy(F.desc("n"), "word").limit(max(_HEAD, most_words + 1)).toPandas()
+    rest = head[(head["word"] != _END) & (head["n"] >= _LEAST_COUNT)][:most_words]
     own = np.append(rest["word"].to_numpy(np.int64), _END), np.append(np.arange(len(rest)) + _ENDINGS + 1, 0)
     order = np.argsort(own[0])
     own = own[0][order], own[1][order]
-    shared = (counts.where((F.col("n") < _LEAST_COUNT) & (F.col("word") != _END)).groupBy("ending")
-              .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).toPandas())
+    sizes = counts.groupBy("ending").agg((F.sum("n") + _SMOOTH * F.count(F.lit(1))).alias("size")).toPandas()
     size = np.full(_ENDINGS + 1, _SMOOTH)
-    size[shared["ending"]] += shared["n"] + _SMOOTH * shared["words"]
-    size[0] = max(_SMOOTH, head.loc[head["word"] == _END, "n"].sum())
-    share = np.concatenate([size, rest["n"]])
-    share = (share / share.sum()).astype(np.float32)
+    size[sizes["ending"]] += sizes["size"]
+    size -= np.bincount(rest["ending"], rest["n"] + _SMOOTH, len(size))
+    size = np.maximum(size, _SMOOTH)
+    words = np.concatenate([size, rest["n"]])
+    words /= words.sum()
+    group = word_classes(words)
+    share = np.concatenate([words, np.bincount(group, words)]).astype(np.float32)
 
     vectors = start_vectors(share)
     places = np.array_split(np.arange(len(share)), _BLOCKS)
-    learned = seen.mapInArrow(_train(spark.sparkContext.broadcast((own, share))), "block long, change binary, seen binary")
+    learned = seen.mapInArrow(_train(spark.sparkContext.broadcast((own, share, group))), "block long, change binary, seen binary")
     for block, change in learned.repartition("block").mapInArrow(_mean_change, "block long, change binary").toLocalIterator():
         vectors[:, places[block]] += np.frombuffer(change, np.float32).reshape(3, -1, _SIZE)
 
     head = head.sort_values("word") if len(head) else head.reindex([0]).fillna(0)
-    scorer = _Scorer(own, (head["word"].to_numpy(np.int64), head["n"].to_numpy(np.int64)), np.log10(size),
-                     vectors, _some_words(vectors, share))
+    scorer = Scorer(own, (head["word"].to_numpy(np.int64), head["n"].to_numpy(np.int64)), np.log10(size), vectors, group)
     shared_scorer = spark.sparkContext.broadcast(scorer)
     scored = stored(texts.mapInArrow(
         lambda batches: shared_scorer.value(batches),
