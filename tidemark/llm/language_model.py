@@ -27,7 +27,7 @@ from .words import slices, split_words
 
 _ENDINGS = 48  # ids 1 to 48 are endings and 0 is the end of a text; words with vectors of their own follow
 _LEAST_COUNT = 50  # of words with vectors of their own
-_CLASSES = 128
+_CLASSES = 64
 _SIZE = 16  # of the vectors; the last number is a word's bias
 _NOISE = 25  # noise words for each real one
 _FREQUENT, _DRAWN = 32, 32  # noise takes the most frequent words one by one; drawn ones stand for the rest
@@ -127,33 +127,25 @@ def word_classes(share: np.ndarray) -> np.ndarray:
     return np.unique(group, return_inverse=True)[1]
 
 
-def _contrast(vectors: np.ndarray, squares: np.ndarray, share: np.ndarray, hidden: np.ndarray, word: np.ndarray,
-              some: tuple[np.ndarray, np.ndarray], rate: float) -> np.ndarray:
-    """Tell ``word`` from noise after ``hidden``; returns the gradient of ``hidden``.
-
-    ``some`` words, each with the share of the noise that it stands for, serve all tokens.
-    """
-    noise, mass = some
-    target, other = vectors[word], vectors[noise]
-    offset = np.log(_NOISE * share)
-    real = 1 / (1 + np.exp(np.einsum("ij,ij->i", hidden, target) - offset[word]))[:, None]  # how far from sure that it is data
-    false = -_NOISE * mass / (1 + np.exp(offset[noise] - hidden @ other.T))
-    back = real * target + false @ other
-    _climb(vectors, squares, np.concatenate([word, noise]), np.concatenate([real * hidden, false.T @ hidden]), rate)
-    return back
-
-
 def learn(vectors: np.ndarray, squares: np.ndarray, share: np.ndarray, group: np.ndarray, one: np.ndarray, two: np.ndarray,
           word: np.ndarray, some: tuple[np.ndarray, np.ndarray], rate: float = 0.1) -> None:
     """One step of noise-contrastive estimation on tokens ``word`` after ``one`` and ``two``, and on their classes.
 
-    The vectors and shares of the classes follow those of the words.
+    The vectors and shares of the classes follow those of the words. ``some`` words, each with the share of the noise
+    that it stands for, serve all tokens; so do all classes.
     """
     hidden, n = _hidden(vectors, one, two), len(group)
-    back = _contrast(vectors[0][:n], squares[0][:n], share[:n], hidden, word, some, rate)
-    classes = np.arange(len(share) - n), share[n:]
-    back += _contrast(vectors[0][n:], squares[0][n:], share[n:], hidden, group[word], classes, rate)
+    noise, mass = np.concatenate([some[0], np.arange(n, len(share))]), np.concatenate([some[1], share[n:]])
+    false = -_NOISE * mass / (1 + np.exp(np.log(_NOISE * share[noise]) - hidden @ vectors[0][noise].T))
+    back, ids, gradient = false @ vectors[0][noise], [noise], [false.T @ hidden]
+    for real in (word, n + group[word]):
+        target = vectors[0][real]
+        unsure = 1 / (1 + np.exp(np.einsum("ij,ij->i", hidden, target) - np.log(_NOISE * share[real])))[:, None]
+        back += unsure * target
+        ids.append(real)
+        gradient.append(unsure * hidden)
     back[:, -1] = 0
+    _climb(vectors[0], squares[0], np.concatenate(ids), np.concatenate(gradient), rate)
     _climb(vectors[1], squares[1], one, back, rate)
     _climb(vectors[2], squares[2], two, back, rate)
 
@@ -266,6 +258,18 @@ class Scorer:
                 ["doc_id", "held_out", "n_tokens", "n_known", "logs", "model", "rare"])
 
 
+def _most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """The words above the lowest count that at most ``most`` words reach, to within a hundredth of that count."""
+    level = F.floor(F.log2("n") * 64)
+    least, held = 1 << 12, 0
+    for row in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        held += row["count"]
+        if held > most:
+            break
+        least = row.level
+    return counts.where(level >= least)
+
+
 def score_texts(docs: DataFrame, held_out: Column, most_words: int = 32_768) -> DataFrame:
     """Score every text under a model of those where the boolean column ``held_out`` is false.
 
@@ -281,7 +285,7 @@ def score_texts(docs: DataFrame, held_out: Column, most_words: int = 32_768) ->
     seen = texts.where("NOT held_out").select("text")
     counts = stored(seen.mapInArrow(_count_words, "word long, ending int, n long").groupBy("word", "ending").agg(F.sum("n").alias("n")))
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("words")).first()
-    head = counts.orderBy(F.desc("n"), "word").limit(max(_HEAD, most_words + 1)).toPandas()
+    head = _most_frequent(counts, max(_HEAD, most_words + 1)).toPandas().sort_values(["n", "word"], ascending=[False, True])
     rest = head[(head["word"] != _END) & (head["n"] >= _LEAST_COUNT)][:most_words]
     own = np.append(rest["word"].to_numpy(np.int64), _END), np.append(np.arange(len(rest)) + _ENDINGS + 1, 0)
     order = np.argsort(own[0])
