@@ -136,16 +136,18 @@ def fit_toxicity(texts: list[str], label: np.ndarray, most_landmarks: int = 48,
     letters, sizes = _letters(np.frombuffer(b"".join(words), np.uint8), ends - [len(w) for w in words], ends)
     for word, code, weight in _triples(letters, sizes):
         np.add.at(table, (code, word), weight)
-    table /= np.maximum((table * table).sum(0), 1e-9)
+    length = np.sqrt(np.maximum((table * table).sum(0, dtype=np.float64), 1e-9))
+    kernel = table.T @ table / np.outer(length, length)
+    table /= (length * length).astype(np.float32)
     model = ToxicityModel(table, np.zeros(table.shape[1] + 1), np.array([1.0, 0.0]))
     if not words:
         model.slope = calibrate(np.zeros(len(label)), label)
         return model
     array = pa.array(texts, pa.string())
     x = np.concatenate([model.features(array.slice(i, 500)) for i in range(0, len(texts), 500)])
-    # Nyström: coordinates in which inner products equal the kernel between landmarks
-    value, basis = np.linalg.eigh(model.features(pa.array([w.decode("utf-8", "replace") for w in words])) / 2 + 0.5 * np.eye(len(words)))
-    root = basis / np.sqrt(np.maximum(value, 0.1)) @ basis.T
+    # Nyström: coordinates in which inner products equal the kernel between landmarks of length one
+    value, basis = np.linalg.eigh(kernel)
+    root = (length / length.mean())[:, None] * (basis / np.sqrt(np.maximum(value, 0.1)) @ basis.T)
     z, sign = x @ root, 2 * label - 1
     balance = np.where(label > 0, 0.5 / max(label.mean(), 1e-9), 0.5 / max(1 - label.mean(), 1e-9))
 
