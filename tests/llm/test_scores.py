@@ -167,3 +167,14 @@ def test_host_far_above_the_usual_rate_is_blocked(spark):
     rows = [(f"{host}.example.com", i < n) for host, n in failures.items() for i in range(100)]
     found = host_reputation(spark.createDataFrame(rows, "host string, failed boolean")).where("blocked").collect()
     assert [r.host for r in found] == ["often.example.com"]
+
+
+def test_labelled_outcomes_judge_hosts(spark):
+    # Outcomes made up for the test: they contradict what the urls say, and hosts without any follow their domain.
+    failing = {"a.bad.com": 1.0, "b.bad.com": 0.9, "casino.fine.org": 0.0, "b.fine.org": 0.05, "unseen.else.org": 0.0}
+    labelled = [(f"http://{host}/{i}", i < share * 100) for host, share in failing.items() for i in range(100)] + [("http://a.bad.com/", None)]
+    urls = ["http://a.bad.com/x", "http://new.bad.com/", "http://casino.fine.org/", "http://new.fine.org/", None]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string").withColumn("html", F.lit("casino " * 20))
+    rows = judge_urls(pages, (), spark.createDataFrame(labelled, "url string, failed boolean")).collect()
+    assert {r.page_id for r in rows if r.verdict == "block"} == {0, 1}
+    assert len(rows) == len(urls)

@@ -79,14 +79,20 @@ def page_failed(url: Column, html: Column, junk: float = 0.05) -> Column:
     return F.coalesce(url.rlike(_TRADES), F.lit(False)) | ((named >= 3) & (200 * named >= size)) | (symbols > junk * size)
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], labelled: DataFrame | None = None) -> DataFrame:
     """``page_id, host, path, rule, verdict`` of every page; ``verdict`` is ``allow`` or ``block``.
 
-    Outcomes are those of ``page_failed``. Null urls have an empty host, which gets a reputation like any other. Repeated rows are all returned.
+    ``labelled`` holds known outcomes of pages (``url, failed`` boolean), which need not be among ``pages``; hosts
+    without any take the rate of their domain or suffix. Without it, outcomes are those of ``page_failed``. Null urls
+    have an empty host, which gets a reputation like any other. Repeated rows are all returned.
     """
     host, path = url_host(F.col("url")), url_path(F.col("url"))
-    seen = stored(pages.select("page_id", host.alias("host"), path.alias("path"), page_failed(F.concat(host, path), F.col("html")).alias("failed")))
+    failed = page_failed(F.concat(host, path), F.col("html")) if labelled is None else F.lit(None).cast("boolean")
+    seen = stored(pages.select("page_id", host.alias("host"), path.alias("path"), failed.alias("failed")))
+    outcomes = seen.select("host", "failed")
+    if labelled is not None:  # hosts of all pages take part, so that those without outcomes get their relatives' rate
+        outcomes = outcomes.unionByName(labelled.select(host.alias("host"), "failed"))
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
-    return (seen.join(host_reputation(seen.select("host", "failed")).select("host", "blocked"), "host", "left")
+    return (seen.join(host_reputation(outcomes).select("host", "blocked"), "host", "left")
             .select("page_id", "host", "path", rule.alias("rule"),
                     F.coalesce(verdict, F.when(F.col("blocked"), "block").otherwise("allow")).alias("verdict")))
