@@ -354,6 +354,12 @@ def hourly_price_run(spark: SparkSession, warehouse: str, reports_root: str | No
     return result
 
 
+#: Pets born in a range whose bounds come in either order, and the range that is asked for by default.
+PETS_BORN_STATEMENT = ("SELECT * FROM pet WHERE birth_date BETWEEN :begin_date AND :end_date "
+                       "OR birth_date BETWEEN :end_date AND :begin_date")
+PETS_BORN_VALUES = {"begin_date": dt.date(2020, 1, 1), "end_date": dt.date(2020, 12, 31)}
+
+
 def price_table_sql(spark: SparkSession, root: str, statement: str | None = None,
                     args: dict | list | None = None) -> DataFrame:
     """Run a SQL statement with bound values over the pet, attendance and price tables.
@@ -363,9 +369,7 @@ def price_table_sql(spark: SparkSession, root: str, statement: str | None = None
     """
     from ..sources.sql import run_sql
     if statement is None:
-        statement = ("SELECT * FROM pet WHERE birth_date BETWEEN :begin_date AND :end_date "
-                     "OR birth_date BETWEEN :end_date AND :begin_date")
-        args = {"begin_date": dt.date(2020, 1, 1), "end_date": dt.date(2020, 12, 31)}
+        statement, args = PETS_BORN_STATEMENT, PETS_BORN_VALUES
     return run_sql(spark, root, statement, args)
 
 

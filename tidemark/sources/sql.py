@@ -14,6 +14,9 @@ from .tables import read_table
 
 SQL_TABLES = ("pet", "intern_attendance", "gold_price", "crypto_price")
 _RETRY_SECONDS = 0.2
+#: Joins read more matches of a row than this from a buffer that notices when its task is cancelled.
+_JOIN_BUFFER = 64
+_JOIN_BUFFERS = ("spark.sql.sortMergeJoinExec.buffer.in.memory.threshold", "spark.sql.cartesianProductExec.buffer.in.memory.threshold")
 
 
 class StatementTimeout(TimeoutError):
@@ -41,8 +44,8 @@ def run_sql_within(spark: SparkSession, root: str, statement: str, args: Mapping
     """The whole result of ``run_sql``, or StatementTimeout if it takes longer than ``limit_ms``.
 
     The result is computed within the limit and stored, so reading it needs no more of the statement's work. At the
-    limit all of its jobs are cancelled. A task inside one long loop of generated code doesn't notice; on a cluster,
-    ``spark.task.reaper.enabled`` ends its executor.
+    limit all of its jobs are cancelled. A runaway join by sorted keys stops at once; one with a broadcast table is one
+    long loop that doesn't notice, but on a cluster ``spark.task.reaper.enabled`` ends its executor.
     """
     context, tag = spark.sparkContext, f"sql-{uuid.uuid4().hex}"
     finished, late = threading.Event(), threading.Event()
@@ -56,9 +59,12 @@ def run_sql_within(spark: SparkSession, root: str, statement: str, args: Mapping
             wait = _RETRY_SECONDS
 
     watcher = threading.Thread(target=watch, name=tag, daemon=True)
+    before = {setting: spark.conf.get(setting) for setting in _JOIN_BUFFERS}
     context.addJobTag(tag)
     watcher.start()
     try:
+        for setting in _JOIN_BUFFERS:
+            spark.conf.set(setting, _JOIN_BUFFER)
         result = materialize(run_sql(spark, root, statement, args))
     except Exception as error:
         if late.is_set():
@@ -66,6 +72,8 @@ def run_sql_within(spark: SparkSession, root: str, statement: str, args: Mapping
         raise
     finally:
         finished.set()
+        for setting, value in before.items():
+            spark.conf.set(setting, value)
         context.removeJobTag(tag)
         watcher.join()
     if late.is_set():
