@@ -28,6 +28,8 @@ def test_ranks_survive_a_round_trip():
     counts = np.array([7, 0, 2])
     found = [decode_ranks(c, d, n).tolist() for c, d, n in zip(*encode_ranks(ranks, counts), counts)]
     assert found == [ranks[:7].tolist(), [], [5, 1]]
+    joined = [b"".join(part) for part in encode_ranks(ranks, counts)]
+    assert decode_ranks(*joined, counts).tolist() == ranks.tolist()
 
 
 def test_packed_sequences_hold_every_token_once(spark):

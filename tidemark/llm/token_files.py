@@ -38,9 +38,11 @@ def encode_ranks(ranks: np.ndarray, counts: np.ndarray) -> tuple[list[bytes], li
             [data[a:b].tobytes() for a, b in zip(ends, ends[1:])])
 
 
-def decode_ranks(control: bytes, data: bytes, count: int) -> np.ndarray:
-    """The ranks of one document."""
-    sizes = _SIZES[np.frombuffer(control, np.uint8)].ravel()[:count]
+def decode_ranks(control: bytes, data: bytes, counts: np.ndarray | int) -> np.ndarray:
+    """The ranks of one document, or of several whose bytes are joined, given how many each has."""
+    counts = np.atleast_1d(counts)
+    groups = -(-counts // 4)
+    sizes = _SIZES[np.frombuffer(control, np.uint8)].ravel()[spans((np.cumsum(groups) - groups) * 4, counts)]
     starts = np.cumsum(sizes) - sizes
     padded = np.frombuffer(data + b"\0\0\0", np.uint8).astype(np.uint32)
     ranks = padded[starts]
@@ -108,19 +110,24 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str = "byte_bpe_50
     ranks = np.zeros(int(order.max()) + 1 if len(order) else 1, np.uint32)  # at most one per vocabulary entry
     ranks[order.to_numpy(np.int64)] = np.arange(len(order))
     spark.createDataFrame([(r, int(i)) for r, i in enumerate(order)], "rank int, id int").coalesce(1).write.parquet(f"{path}/ranks")
-    (tokens.mapInArrow(_encode(spark.sparkContext.broadcast(ranks)), "doc_id long, n_tokens long, control binary, data binary")
-     .repartitionByRange(F.col("doc_id").asc_nulls_first()).sortWithinPartitions(F.col("doc_id").asc_nulls_first())
+    # Dealt by id before they are encoded: Spark reads what it deals by range twice, first to find the ranges.
+    (tokens.repartitionByRange(F.col("doc_id").asc_nulls_first()).sortWithinPartitions(F.col("doc_id").asc_nulls_first())
+     .mapInArrow(_encode(spark.sparkContext.broadcast(ranks)), "doc_id long, n_tokens long, control binary, data binary")
      .select(F.spark_partition_id().alias("part"), "*").write.parquet(f"{path}/ids"))
 
 
 def _decode(id_of):
     def run(batches):
         for batch in batches:
-            rows = zip(*(batch.column(c).to_pylist() for c in ("control", "data", "n_tokens")))
-            ids = [id_of.value[decode_ranks(*row)].tobytes() for row in rows]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(c) for c in ("part", "doc_id", "n_tokens")] + [pa.array(ids, pa.binary())],
-                ["part", "doc_id", "n_tokens", "ids"])
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                counts = np.asarray(part.column("n_tokens"))
+                ids = id_of.value[decode_ranks(*(b"".join(part.column(c).to_pylist()) for c in ("control", "data")), counts)]
+                ends = np.cumsum(counts)
+                yield pa.RecordBatch.from_arrays(
+                    [*(part.column(c) for c in ("part", "doc_id", "n_tokens")),
+                     pa.array([ids[a:b].tobytes() for a, b in zip(ends - counts, ends)], pa.binary())],
+                    ["part", "doc_id", "n_tokens", "ids"])
     return run
 
 

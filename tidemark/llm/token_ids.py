@@ -78,20 +78,27 @@ class TextEncoder:
             opening = words.offsets[:-1][np.diff(words.offsets) > 0]
             behind_space[opening] = [t[0] == " " for t in texts if t]
             hashes[~behind_space] ^= _OPENS_TEXT
+        # Looked up in ascending order, neighbours share most of their way through the table.
+        order = np.argsort(hashes)
+        hashes = hashes[order]
         place = np.searchsorted(self._known, hashes)
         missing = np.append(self._known, np.uint64(0))[place] != hashes
         missing |= place == len(self._known)
+        found = np.append(self._codes, 0)[place]
         if missing.any():
-            new, first = np.unique(hashes[missing], return_index=True)
-            first = np.flatnonzero(missing)[first]
+            fresh = hashes[missing]
+            opens = np.concatenate([[True], fresh[1:] != fresh[:-1]])
+            new, first = fresh[opens], order[missing][opens]
             chunks = [words.data[a:b].tobytes().decode() for a, b in zip(words.starts[first], words.ends[first])]
             space = "" if self._by_word_end else " "
             codes = np.arange(len(new)) + len(self._lengths)
             self._learn([c.lower() if self._by_word_end else space * behind + c for c, behind in zip(chunks, behind_space[first].tolist())])
+            found[missing] = codes[np.cumsum(opens) - 1]
             at = np.searchsorted(self._known, new)
             self._known, self._codes = np.insert(self._known, at, new), np.insert(self._codes, at, codes)
-            place = np.searchsorted(self._known, hashes)
-        return self._codes[place], words.offsets
+        codes = np.empty_like(found)
+        codes[order] = found
+        return codes, words.offsets
 
     def _learn(self, new: list[str]) -> None:
         """Encode chunks many at a time: joined, then cut again where a token opens or ends a chunk."""
