@@ -6,6 +6,8 @@ from decimal import Decimal
 
 import pytest
 
+from tidemark.operators.prices import stamped_price_rows
+from tidemark.operators.reports import page_lines
 from tidemark.plans import attendance, prices
 from tidemark.schemas import TABLES, nullable
 from tidemark.streaming.prices import ingest_prices_stream
@@ -98,6 +100,8 @@ def test_hourly_run_stores_converts_and_reports(spark, polled):
 def test_stream_reports_days_it_never_touches(spark, polled):
     job = ingest_prices_stream(spark, f"{polled}/api_responses.parquet", polled, f"{polled}/progress", f"{polled}/reports")
     assert [(r.report_date.day, r.gold_rows, r.coin_rows) for r in job.pages().collect()] == [(2, 3, 3)]
+    tables = [name for name in os.listdir(polled) if name.endswith(".parquet")]
+    assert not [name for name in tables if "html" in spark.read.parquet(f"{polled}/{name}").columns]  # pages are kept once, as files
     for page in prices.daily_price_report(spark, polled).collect():
         with open(f"{polled}/reports/{page.path}", encoding="utf-8") as file:
             assert file.read() == page.html
@@ -109,3 +113,9 @@ def test_attendance_report(spark, workdir):
     for text in (f"Daily Attendance Report - {row.report_date}", "Total Working Days: 1", "Average Hours Worked: 8.0 hours",
                  "On-time Arrivals: 1 days"):
         assert text in row.html
+
+
+def test_report_files_are_dealt_as_stored_rows_not_as_markup(spark, stored):
+    rows = stamped_price_rows(*(spark.read.parquet(f"{stored}/{t}.parquet") for t in ("gold_price", "crypto_price")))
+    plan = page_lines(rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert "<td>" not in plan[plan.index("RepartitionByExpression"):]
