@@ -122,3 +122,15 @@ def test_updates_of_recent_rows_leave_older_files_alone(spark, workdir):
     after = {b: set(os.listdir(f"{snapshot}/bucket={b}")) for b in range(4)}
     assert [before[b] == after[b] for b in range(4)] == [True, True, True, False]
     assert sorted(r.id for r in job.table().collect()) == list(range(40))
+
+
+def test_a_large_table_has_few_buckets_with_one_file_each(spark, workdir):
+    snapshot, at = f"{workdir}/attendance.parquet", ts("2025-01-06 09:00:00")
+    att = spark.range(0, 3000, 1, 8).selectExpr("id", "5L AS intern_id", "DATE'2025-01-06' AS date", "TIMESTAMP_NTZ'2025-01-06 09:00:00' AS arrival_time",
+                                                "CAST(NULL AS TIMESTAMP_NTZ) AS departure_time")
+    DepartureUpdates(spark, att, snapshot, bucket_rows=1)
+    job = DepartureUpdates(spark, att, snapshot, bucket_rows=1)  # resumed
+    job.process(spark.createDataFrame([(i, i, at, at) for i in range(0, 3000, 2)], nullable(DEPARTURE_UPDATES)), 0)
+    files = [[f for f in os.listdir(f"{snapshot}/{b}") if f.endswith(".parquet")] for b in os.listdir(snapshot) if b.startswith("bucket=")]
+    assert len(files) <= 100 and all(len(f) == 1 for f in files)
+    assert sorted((r.id, r.departure_time) for r in job.table().collect()) == [(i, None if i % 2 else at) for i in range(3000)]
