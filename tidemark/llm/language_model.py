@@ -36,6 +36,7 @@ _SMOOTH = 0.1
 _HEAD = 300_000  # frequent words whose counts every task holds
 _BLOCKS = 64
 _WORDS_HELD = 2_000_000
+_SCORES_HELD = 1 << 17  # at once, so that they stay in a processor's cache
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -51,7 +52,9 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _lookup(keys: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places of ``keys`` in a sorted table, and which of them are there."""
-    at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
+    order = np.argsort(keys)  # in ascending order, neighbours share most of their way through the table
+    at = np.empty(len(keys), np.int64)
+    at[order] = np.minimum(np.searchsorted(table, keys[order]), len(table) - 1)
     return at, table[at] == keys
 
 
@@ -95,7 +98,8 @@ def _contexts(ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _hidden(vectors: np.ndarray, one: np.ndarray, two: np.ndarray) -> np.ndarray:
-    hidden = vectors[1][one] + vectors[2][two]
+    hidden = vectors[1].take(one, 0)
+    hidden += vectors[2].take(two, 0)
     hidden[:, -1] = 1
     return hidden
 
@@ -105,9 +109,12 @@ def _climb(vectors: np.ndarray, squares: np.ndarray, ids: np.ndarray, gradient:
     order = np.argsort(ids)
     ids = ids[order]
     first = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]))
-    ids, gradient = ids[first], np.add.reduceat(gradient[order], first)
-    squares[ids] += (gradient * gradient).mean(1)
-    vectors[ids] += rate * gradient / np.sqrt(squares[ids] + 1e-6)[:, None]
+    ids, gradient = ids[first], np.add.reduceat(gradient.take(order, 0), first)
+    sums = squares[ids] + np.einsum("ij,ij->i", gradient, gradient) / _SIZE
+    squares[ids] = sums
+    gradient *= (rate / np.sqrt(sums + 1e-6))[:, None]
+    gradient += vectors.take(ids, 0)
+    vectors[ids] = gradient
 
 
 def start_vectors(share: np.ndarray) -> np.ndarray:
@@ -136,10 +143,14 @@ def learn(vectors: np.ndarray, squares: np.ndarray, share: np.ndarray, group: np
     """
     hidden, n = _hidden(vectors, one, two), len(group)
     noise, mass = np.concatenate([some[0], np.arange(n, len(share))]), np.concatenate([some[1], share[n:]])
-    false = -_NOISE * mass / (1 + np.exp(np.log(_NOISE * share[noise]) - hidden @ vectors[0][noise].T))
-    back, ids, gradient = false @ vectors[0][noise], [noise], [false.T @ hidden]
+    others = vectors[0].take(noise, 0)
+    false = hidden @ others.T
+    np.exp(np.subtract(np.log(_NOISE * share[noise]), false, out=false), out=false)
+    false += 1
+    np.divide(-_NOISE * mass, false, out=false)
+    back, ids, gradient = false @ others, [noise], [false.T @ hidden]
     for real in (word, n + group[word]):
-        target = vectors[0][real]
+        target = vectors[0].take(real, 0)
         unsure = 1 / (1 + np.exp(np.einsum("ij,ij->i", hidden, target) - np.log(_NOISE * share[real])))[:, None]
         back += unsure * target
         ids.append(real)
@@ -208,7 +219,8 @@ def _log_share(hidden: np.ndarray, vectors: np.ndarray, place: np.ndarray | int)
     """Logarithm of the probability of the vector at ``place`` among all ``vectors``."""
     scores = hidden @ vectors.T
     scores -= scores.max(1, keepdims=True)
-    return scores[np.arange(len(scores)), place] - np.log(np.exp(scores).sum(1))
+    own = scores[np.arange(len(scores)), place]
+    return own - np.log(np.exp(scores, out=scores).sum(1))
 
 
 @dataclass
@@ -233,8 +245,9 @@ class Scorer:
         order = np.argsort(group, kind="stable")
         cuts = np.searchsorted(group[order], np.arange(len(self.bounds)))
         for c in np.flatnonzero(np.diff(cuts)):
-            for a in range(cuts[c], cuts[c + 1], 4096):
-                part = order[a:min(a + 4096, cuts[c + 1])]
+            step = max(64, _SCORES_HELD // max(len(self.bounds), self.bounds[c + 1] - self.bounds[c]))
+            for a in range(cuts[c], cuts[c + 1], step):
+                part = order[a:min(a + step, cuts[c + 1])]
                 hidden = _hidden(self.vectors, one[part], two[part])
                 out[part] = _log_share(hidden, self.vectors[0][len(self.group):], c)
                 if self.bounds[c + 1] - self.bounds[c] > 1:
