@@ -110,9 +110,10 @@ def _climb(vectors: np.ndarray, squares: np.ndarray, ids: np.ndarray, gradient:
     ids = ids[order]
     first = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]))
     ids, gradient = ids[first], np.add.reduceat(gradient.take(order, 0), first)
-    sums = squares[ids] + np.einsum("ij,ij->i", gradient, gradient) / _SIZE
+    sums = squares[ids] + (gradient * gradient).mean(1)
     squares[ids] = sums
-    gradient *= (rate / np.sqrt(sums + 1e-6))[:, None]
+    gradient *= rate
+    gradient /= np.sqrt(sums + 1e-6)[:, None]
     gradient += vectors.take(ids, 0)
     vectors[ids] = gradient
 
