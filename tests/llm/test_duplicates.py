@@ -1,6 +1,6 @@
 import random
 
-from tidemark.llm import near_duplicates
+from tidemark.llm import components, near_duplicates
 from tidemark.llm.near_duplicates import near_duplicate_groups
 from tidemark.llm.substring_dedup import remove_repeated_passages
 
@@ -98,3 +98,30 @@ def test_nodes_too_large_to_compare_lose_few_links(spark, monkeypatch):
 def test_empty_tables(spark):
     assert remove_repeated_passages(frame(spark, [])).count() == 0
     assert near_duplicate_groups(frame(spark, [])).count() == 0
+
+
+def test_texts_that_are_not_wanted_are_left_out_before_any_shuffle(spark, monkeypatch):
+    texts, wanted = spark.range(100).selectExpr("id AS doc_id", "CAST(id AS STRING) AS text"), spark.createDataFrame([(3,), (8,), (200,)], "doc_id long")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for keys in (near_duplicates._KEYS, 2):  # with two keys, most other ids share one
+            monkeypatch.setattr(near_duplicates, "_KEYS", keys)
+            found = near_duplicates._rows_of(texts, wanted)
+            assert sorted(map(tuple, found.collect())) == [(3, "3"), (8, "8")]
+        plan = found._jdf.queryExecution().sparkPlan().toString()
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" in plan[plan.index("SortMergeJoin"):]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_components_end_as_soon_as_every_document_hangs_on_its_root(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(components, "stored", lambda df, keep=components.stored: steps.append(1) or keep(df))
+
+    def roots(*links):
+        steps.clear()
+        return dict(map(tuple, components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
+
+    assert roots((1, 2), (3, 1), (7, 9)) == {1: 1, 2: 1, 3: 1, 7: 7, 9: 7} and len(steps) == 1
+    assert roots(*((i, i + 1) for i in range(20))) == {i: 0 for i in range(21)}

@@ -34,6 +34,7 @@ _NODE = 2000  # unconnected documents that a node compares exhaustively
 _CHUNK = 500
 _CHUNK_SHINGLES = 200_000  # of full sets that are compared with others at once
 _PIVOTS = 8  # documents that a larger node first compares with all others
+_KEYS = 1 << 20  # hashes of wanted ids that are sent to where texts are read, at most
 _ALIKE = 0.5  # mean share of tokens in common with the pivots from which on a document is taken out
 
 
@@ -254,6 +255,13 @@ def _connect(rows: DataFrame, links: DataFrame, confirmed, signatures: DataFrame
     return roots if new.isEmpty() else joined(new)
 
 
+def _rows_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows of ``texts`` with a ``doc_id`` in ``wanted``. Most others are left out where they are read, so their texts are not shuffled."""
+    key = F.pmod(F.xxhash64("doc_id"), F.lit(_KEYS)).cast("int")
+    keys = F.broadcast(wanted.select(key.alias("key")).distinct())
+    return texts.withColumn("key", key).join(keys, "key", "left_semi").drop("key").join(wanted, "doc_id", "left_semi")
+
+
 def _full_sets(width: int):
     def run(batches):
         for batch in slices(batches):
@@ -302,7 +310,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) ->
                     .select("doc_id", "n_shingles", "opening", "tokens"))
 
     def sets(needed: DataFrame) -> DataFrame:
-        return texts.join(needed, "doc_id", "left_semi").mapInArrow(_full_sets(width), "doc_id long, shingles binary")
+        return _rows_of(texts, needed).mapInArrow(_full_sets(width), "doc_id long, shingles binary")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         """Those of ``pairs`` that are linked. The set of ``a`` goes once to each chunk of the documents paired with it."""
