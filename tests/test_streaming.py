@@ -98,6 +98,16 @@ def test_reports_follow_every_writer(spark, workdir):
         "daily_price_report_2025-03-01.html": (4, expected["daily_price_report_2025-03-01.html"])}
 
 
+def test_each_report_is_written_once_for_stored_and_new_rows(spark, workdir):
+    source, warehouse = f"{workdir}/in", f"{workdir}/wh"
+    stored = [(1, Decimal("99.00"), dt.datetime(2025, 3, 1, 7)), (2, Decimal("98.00"), dt.datetime(2025, 2, 1, 7))]
+    spark.createDataFrame(stored, nullable(GOLD_PRICE)).write.parquet(f"{warehouse}/gold_price.parquet")
+    spark.createDataFrame([_gold_answer(1, 1, '{"price": 10}')], nullable(API_RESPONSES)).write.parquet(source)
+    ingest_prices_stream(spark, source, warehouse, f"{workdir}/ckpt", f"{workdir}/pages")
+    written = spark.read.parquet(f"{warehouse}/price_report_files.parquet").collect()
+    assert sorted((str(r.report_date), r.gold_rows) for r in written) == [("2025-02-01", 1), ("2025-03-01", 2)]
+
+
 def test_first_answer_in_a_batch_counts_and_replays_append_only_what_is_missing(spark, workdir):
     source, warehouse = f"{workdir}/in", f"{workdir}/wh"
     late, early = _gold_answer(7, 5, '{"price": 2}'), _gold_answer(7, 4, '{"price": 1}')
